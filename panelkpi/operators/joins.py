@@ -1,0 +1,20 @@
+"""Join helpers that keep broadcasts behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension-sized sides (axes, labels, periods, panels) are broadcast only below this many rows;
+# larger sides fall back to a shuffle join and AQE.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast of ``df`` when it has at most ``limit`` rows.
+
+    Counting is an action, so this is meant for dimension tables whose scan is cheap.  Above the
+    limit the frame is returned unchanged and Spark plans a shuffle join.
+    """
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
