@@ -68,7 +68,7 @@ pp AS (SELECT projectc / 1000.0 AS p FROM panels WHERE id_panel = 1)"""
 
 SEGMENT_CELLS_SQL = WEIGHTED_2024_SQL + """,
 ax AS (
-    SELECT DISTINCT id_axis, position_number, autolabel, id_rec, movedate
+    SELECT DISTINCT id_axis, position_number, id_rec, movedate
     FROM axis_purchase WHERE id_axis = 11
 ),
 cl AS (

@@ -27,6 +27,7 @@ def segment_plan(spark: SparkSession, data_dir: str, *more: str, periods: list[P
                  **spec) -> KpiPlan:
     """The standard plan: panel 1, product segments (axis 11), calendar 2024 unless ``periods``."""
     t = tables(spark, data_dir, *CORE, *more)
+    spec.setdefault("cell_labels", False)
     return KpiPlan(spark, t, periods or [PERIOD_2024], KpiSpec(panel=PANEL, purchase_axis=SEGMENT_AXIS, **spec))
 
 
@@ -288,7 +289,7 @@ FROM buy JOIN val USING (month_end, position_number)
 def brand_value_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's share of projected value within the segments 1+2 total (axis 12), 2024."""
     t = tables(spark, data_dir, *CORE)
-    p = KpiPlan(spark, t, [PERIOD_2024], KpiSpec(panel=PANEL, purchase_axis=BRAND_AXIS))
+    p = KpiPlan(spark, t, [PERIOD_2024], KpiSpec(panel=PANEL, purchase_axis=BRAND_AXIS, cell_labels=False))
     v = p.cells.select(*PERIOD_KEY, "position_number", "value")
     total = v.where(F.col("position_number") == 1).select(*PERIOD_KEY, F.col("value").alias("_total"))
     return (

@@ -33,13 +33,15 @@ def position_select(axis: DataFrame, id_axis: int | None = None, positions: list
 
 
 def purchase_axis(lines: DataFrame, axis_purchase: DataFrame, id_axis: int | None = None,
-                  positions: list[int] | None = None) -> DataFrame:
+                  positions: list[int] | None = None, with_label: bool = True) -> DataFrame:
     """Attach lines to purchase-axis positions (inner: unmapped lines drop).
 
     Distinct axis rows are joined on the line key, so the join reuses the partitioning of
-    :func:`panelkpi.operators.lines.current_lines`.
+    :func:`panelkpi.operators.lines.current_lines`.  Without ``with_label`` the label is dropped
+    first, so a line sits once in each of its positions.
     """
-    axis = position_select(axis_purchase, id_axis, positions).select(*AXIS_COLS, "movedate", "id_rec").distinct()
+    keep = AXIS_COLS if with_label else AXIS_COLS[:2]
+    axis = position_select(axis_purchase, id_axis, positions).select(*keep, "movedate", "id_rec").distinct()
     return lines.join(axis, ["movedate", "id_rec"])
 
 

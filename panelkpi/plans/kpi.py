@@ -30,7 +30,7 @@ Formulas, with ``P = projectc / scale``:
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,6 +68,8 @@ class KpiSpec:
     * ``repeat_rate``: add the continuous-sample repeat rate.
     * ``unflagged_only``: drop lines with an audit flag.
     * ``article_scope``: article versions ``(article, reporting_from, to_date)`` in scope.
+    * ``cell_labels``: a purchase-axis cell is ``(id_axis, position_number, autolabel)``; with
+      False it is the position alone and a line counts once per position whatever its labels.
     """
 
     panel: int = 1
@@ -86,7 +88,7 @@ class KpiSpec:
     repeat_rate: bool = False
     unflagged_only: bool = False
     article_scope: DataFrame | None = None
-    extra: dict = field(default_factory=dict)
+    cell_labels: bool = True
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], prefix: str, how: str = "left") -> DataFrame:
@@ -118,7 +120,7 @@ class KpiPlan:
     def line_cells(self) -> list[str]:
         out = []
         if self.spec.purchase_axis is not None:
-            out += axes.AXIS_COLS
+            out += axes.AXIS_COLS if self.spec.cell_labels else axes.AXIS_COLS[:2]
         if self.spec.article_axis is not None:
             out += axes.suffixed("_art")
         return out
@@ -164,7 +166,8 @@ class KpiPlan:
             df = self._with_su_factor(df)
         if s.purchase_axis is not None:
             axis = lines_ops.period_slice(self.t.axis_purchase, self.lo, self.hi)
-            df = axes.purchase_axis(df, axis, s.purchase_axis, list(s.positions) if s.positions else None)
+            df = axes.purchase_axis(df, axis, s.purchase_axis, list(s.positions) if s.positions else None,
+                                    with_label=s.cell_labels)
         if s.article_axis is not None:
             df = axes.article_axis(df, broadcast_if_small(self.t.axis_article), s.article_axis)
         return df
