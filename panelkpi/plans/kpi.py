@@ -175,10 +175,14 @@ class KpiPlan:
     def _with_su_factor(self, df: DataFrame) -> DataFrame:
         """Sum of the unit factors of the article versions valid on the date, per line (null if none).
 
+        With no factor chosen the factor is the constant 1 and no article is looked up.
+
         Articles are a dimension table: broadcast, so lines keep their line-key partitioning and
         the per-line sum needs no exchange.
         """
         s = self.spec
+        if s.su_volume_factor is None and s.su_pack_factor is None:
+            return df.withColumn("su", F.lit(1.0))
         versions = axes.validity_overlap(self.t.articles, self.lo, self.hi)
         with_f = axes.su_factor(df, broadcast_if_small(versions), s.su_volume_factor, s.su_pack_factor, "left")
         keep = [c for c in df.columns]
