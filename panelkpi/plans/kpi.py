@@ -33,6 +33,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -233,8 +234,14 @@ class KpiPlan:
     # -- stage 3: households -------------------------------------------------------------------
     @cached_property
     def hh_all(self) -> DataFrame:
-        """Every weighted household per period, before any filter."""
-        return weights_ops.household_periods(self.spark, self.weights, self.periods)
+        """Every weighted household per period, before any filter.
+
+        Buyers, population, groups and filters all read this table, each with its own column
+        pruning, so exchange reuse cannot share it; it is persisted (memory and disk) and
+        materialised once per query as a cache stage.  It holds one row per household and
+        period, small next to the purchase lines.  :meth:`release` drops it.
+        """
+        return weights_ops.household_periods(self.spark, self.weights, self.periods).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def members(self) -> DataFrame | None:
@@ -400,6 +407,11 @@ class KpiPlan:
         pop = self.group_population.select(*[F.col(k).alias(f"_g_{k}") for k in PERIOD_KEY + groups], "population")
         return null_safe_join(out, pop, PERIOD_KEY + groups, "_g_")
 
+    def release(self) -> None:
+        """Drop the persisted household table once the report has been written."""
+        if "hh_all" in self.__dict__:
+            self.hh_all.unpersist()
+
     def report(self) -> DataFrame:
         """Cells with derived KPIs."""
         return derived_kpis(self.cells)

@@ -55,14 +55,15 @@ def scan(
     ``on_mismatch="empty"``.
     """
     columns = list(columns or declared.fieldNames())
-    actual = spark.read.format(fmt).load(path).schema
-    problems = check_schema(actual, declared, columns)
+    df = spark.read.format(fmt).load(path)
+    problems = check_schema(df.schema, declared, columns)
     wanted = T.StructType([declared[c] for c in columns if c in declared.fieldNames()])
     if problems:
         if on_mismatch == "empty":
             return spark.createDataFrame([], wanted)
         raise SchemaMismatch(f"{path}: " + "; ".join(problems))
-    return spark.read.format(fmt).schema(declared).load(path).select(*columns)
+    # the file's own schema matches the declaration on every requested column
+    return df.select(*columns)
 
 
 def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] | None = None) -> DataFrame:
