@@ -7,6 +7,7 @@ Each folder is read by one parallel scan; the file a row came from is taken from
 from __future__ import annotations
 
 import csv
+import urllib.parse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +60,8 @@ def file_headers(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     heads = lines.where(F.col("block") == 0).groupBy("path").agg(F.min_by("value", "_i").alias("header"))
     out: dict[str, list[str]] = {}
     for row in heads.collect():
-        out.setdefault(row["header"], []).append(row["path"])
+        # the metadata path is a URI: decode it back into a path the reader accepts
+        out.setdefault(row["header"], []).append(urllib.parse.unquote(row["path"]))
     return out
 
 
