@@ -53,6 +53,8 @@ def household_periods(spark: SparkSession, weights: DataFrame, periods: list[Per
         .agg(
             F.sum("continuo").alias("_sum"),
             F.first("months").alias("_months"),
+            F.first("start").alias("start"),
+            F.first("end").alias("end"),
             F.max_by("rwbasis", "dt_start").alias("stratum"),
             F.max("dt_start").alias("last_month"),
             F.count(F.lit(1)).cast("int").alias("months"),
@@ -67,11 +69,23 @@ def projection(panels: DataFrame, scale: float = 1000.0) -> DataFrame:
     return panels.select("id_panel", "projectc", (F.col("projectc") / F.lit(scale)).alias("factor"))
 
 
-def with_projection(df: DataFrame, panels: DataFrame, panel: int, scale: float = 1000.0) -> DataFrame:
-    """Add the panel's projection factor ``P`` as column ``_P`` (a broadcast one-row lookup)."""
-    factor = F.broadcast(projection(panels, scale).where(F.col("id_panel") == panel).select(
-        F.col("id_panel").alias("_pid"), F.col("factor").alias("_P")))
-    return df.withColumn("_pid", F.lit(panel)).join(factor, "_pid").drop("_pid")
+class UnknownPanel(ValueError):
+    """The requested panel has no row in the panels table."""
+
+
+def projection_factor(panels: DataFrame, panel: int, scale: float = 1000.0) -> float:
+    """The panel's ``projectc / scale``, looked up once (one row of a dimension table)."""
+    row = panels.where(F.col("id_panel") == panel).select("projectc").limit(2).collect()
+    if len(row) != 1 or row[0]["projectc"] is None:
+        raise UnknownPanel(f"panel {panel}: expected one projection constant, found {len(row)}")
+    return float(row[0]["projectc"]) / scale
+
+
+def with_projection(df: DataFrame, panels: DataFrame, panel: int, scale: float = 1000.0,
+                    factor: float | None = None) -> DataFrame:
+    """Add the panel's projection factor ``P`` as the literal column ``_P``."""
+    p = projection_factor(panels, panel, scale) if factor is None else factor
+    return df.withColumn("_P", F.lit(p))
 
 
 def population(hh_periods: DataFrame, group_cols: list[str] | None = None) -> DataFrame:

@@ -38,7 +38,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkpi.functions import nbd
-from panelkpi.functions.periods import PERIOD_KEY, Period, attach_periods, bounds, period_months
+from panelkpi.functions.periods import PERIOD_KEY, Period, bounds
 from panelkpi.functions.ratios import derived_kpis
 from panelkpi.operators import axes, households, lines as lines_ops, weights as weights_ops
 from panelkpi.operators.joins import broadcast_if_small
@@ -198,6 +198,15 @@ class KpiPlan:
 
     @cached_property
     def trips(self) -> DataFrame:
+        """One row per cell and trip with its monthly-weighted sums; hash-partitioned by ``hhkey``.
+
+        Lines are first summed per cell and trip on the full trip key (a hot household, shop or
+        total position spreads over many tasks and repeated lines combine map-side), then the
+        much smaller trip rows move once to ``hhkey`` partitions.  The monthly weight joins on
+        ``hhkey`` alone with the purchase date as a range condition, so the join, the trip
+        totals and every later household-keyed step reuse that one partitioning.  A household
+        has at most one weight row per month of the covering range to test.
+        """
         cells = self.line_cells
         has_su = self.spec.standard_units
         c = F.col("c")
@@ -214,9 +223,13 @@ class KpiPlan:
         if self.spec.shop_axis is not None:
             pre = axes.shop_axis(pre, self.t.axis_shop, self.spec.shop_axis)
         cells = self.cell_cols
-        pre = pre.repartition("hhkey")
-        w = self.weights.repartition("hhkey")
-        joined = weights_ops.attach_monthly_weight(pre, w)
+        w = self.weights.select(
+            F.col("hhkey").alias("_whh"), F.col("dt_start").alias("_ws"), F.col("dt_end").alias("_we"),
+            F.col("continuo").alias("fullmasw"),
+        ).repartition("_whh")
+        d = F.col("movedate")
+        joined = pre.repartition("hhkey").join(
+            w, (F.col("hhkey") == w["_whh"]) & (d >= w["_ws"]) & (d <= w["_we"]))
         f = F.col("fullmasw")
         outs = [
             F.sum(f * F.col("_sx")).alias("value"),
@@ -233,70 +246,101 @@ class KpiPlan:
 
     # -- stage 3: households -------------------------------------------------------------------
     @cached_property
-    def hh_all(self) -> DataFrame:
-        """Every weighted household per period, before any filter.
-
-        Buyers, population, groups and filters all read this table, each with its own column
-        pruning, so exchange reuse cannot share it; it is persisted (memory and disk) and
-        materialised once per query as a cache stage.  It holds one row per household and
-        period, small next to the purchase lines.  :meth:`release` drops it.
-        """
-        return weights_ops.household_periods(self.spark, self.weights, self.periods).persist(StorageLevel.MEMORY_AND_DISK)
+    def hh_base(self) -> DataFrame:
+        """Every weighted household per period, before any filter (partitioned by ``hhkey``)."""
+        return weights_ops.household_periods(self.spark, self.weights, self.periods)
 
     @cached_property
     def members(self) -> DataFrame | None:
         if self.spec.filter_members is None:
             return None
-        return households.filter_members(self.hh_all, self.spec.filter_members, self.spec.snapshot_grain)
+        return households.filter_members(self.hh_base, self.spec.filter_members, self.spec.snapshot_grain)
 
-    @cached_property
-    def hh(self) -> DataFrame:
-        """Weighted households the model sees (filter members only in "restrict" mode)."""
-        if self.spec.filter_members is not None and self.spec.filter_mode == "restrict":
-            return self.members
-        return self.hh_all
+    def _groups(self, hh: DataFrame) -> DataFrame | None:
+        """Per period and household, the array of its groups (a null group for the unclassified).
 
-    @cached_property
-    def hh_groups(self) -> DataFrame | None:
-        """Per period and household, its groups (null group for the unclassified)."""
+        The array holds at most the positions of one household axis, so it is bounded by a
+        dimension table, not by the data.
+        """
         s = self.spec
+        group = F.struct(*[F.col(c) for c in self.group_cols])
+        null_group = F.array(F.struct(*[F.lit(None).cast(t).alias(c) for c, t in
+                                        zip(self.group_cols, self._group_types)]))
         if s.household_axis is not None:
             snap = "last_month" if s.snapshot_grain == "month" else "_snap"
-            base = self.hh.select(*PERIOD_KEY, "hhkey", "last_month")
-            if snap == "_snap":
-                base = base.withColumn("_snap", F.trunc("last_month", "year"))
-            source = base
+            source = hh.select(*PERIOD_KEY, "hhkey", "last_month")
             if s.filter_members is not None and s.filter_mode == "flag":
-                source = base.join(self.members.select(*PERIOD_KEY, "hhkey"), PERIOD_KEY + ["hhkey"], "left_semi")
-            placed = axes.household_positions(source, self.t.axis_household, s.household_axis, snap).where(
+                source = self.members.select(*PERIOD_KEY, "hhkey", "last_month")
+            if snap == "_snap":
+                source = source.withColumn("_snap", F.trunc("last_month", "year"))
+            axis = lines_ops.period_slice(self.t.axis_household, dt.date(self.lo.year, 1, 1), self.hi, "dt_record")
+            placed = axes.household_positions(source, axis, s.household_axis, snap).where(
                 F.col("id_axis_hh").isNotNull())
-            placed = placed.select(*PERIOD_KEY, "hhkey", *HH_AXIS)
-            unplaced = base.join(placed, PERIOD_KEY + ["hhkey"], "left_anti").select(
-                *PERIOD_KEY, "hhkey", *[F.lit(None).cast(t).alias(c) for c, t in
-                                        zip(HH_AXIS, ["int", "int", "string"])])
-            return placed.unionByName(unplaced)
-        if s.filter_members is not None and s.filter_mode == "flag":
-            return households.filter_flag(self.hh.select(*PERIOD_KEY, "hhkey", "last_month"),
-                                          s.filter_members, s.snapshot_grain).select(*PERIOD_KEY, "hhkey", "flth")
-        return None
+            grouped = placed.groupBy(*PERIOD_KEY, "hhkey").agg(F.collect_set(group).alias("_groups"))
+        elif s.filter_members is not None and s.filter_mode == "flag":
+            grouped = self.members.select(*PERIOD_KEY, "hhkey", F.array(F.struct(F.lit(True).alias("flth"))).alias(
+                "_groups"))
+            null_group = F.array(F.struct(F.lit(False).alias("flth")))
+        else:
+            return None
+        return grouped, null_group
+
+    @property
+    def _group_types(self) -> list[str]:
+        return ["int", "int", "string"] if self.spec.household_axis is not None else ["boolean"]
+
+    @cached_property
+    def hh(self) -> DataFrame:
+        """The households the model sees, one row per period and household, with everything the
+        buyer and population steps need: ``start``/``end`` of the period, wave weight, stratum,
+        last month, continuous weight ``u`` (repeat rate) and ``groups`` (household groups).
+
+        Household-level joins happen here, once; the table is then hash-partitioned by ``hhkey``
+        like the trips, persisted (memory and disk, one row per household and period, small next
+        to the lines) and read by every later branch.  :meth:`release` drops it.
+        """
+        s = self.spec
+        hh = self.hh_base
+        if s.filter_members is not None and s.filter_mode == "restrict":
+            hh = self.members
+        if s.repeat_rate:
+            cw = weights_ops.continuous_weights_for_periods(
+                self.spark, self.t.continuous_weights, self.t.monthly_weights, s.panel, self.periods)
+            hh = hh.join(cw, PERIOD_KEY + ["hhkey"], "left").withColumn(
+                "u", F.coalesce(F.col("continuo_cs"), F.lit(0.0))).drop("continuo_cs")
+        groups = self._groups(hh)
+        if groups is not None:
+            grouped, null_group = groups
+            hh = hh.join(grouped, PERIOD_KEY + ["hhkey"], "left").withColumn(
+                "groups", F.coalesce(F.col("_groups"), null_group)).drop("_groups")
+        return hh.repartition("hhkey").persist(StorageLevel.MEMORY_AND_DISK)
 
     # -- stage 4: buyers -----------------------------------------------------------------------
     @cached_property
     def buyers(self) -> DataFrame:
+        """Per period, cell and buying household: trips and weighted sums, plus the household's
+        wave weight, stratum, continuous weight and groups.
+
+        Trips meet the household table on ``hhkey`` with "purchase date within the period" as a
+        range condition: one join both assigns periods (overlapping periods give a trip one row
+        each) and keeps only households weighted in them.  Both sides are already partitioned by
+        ``hhkey``, so neither this join nor the aggregation shuffles.
+        """
         cells = self.cell_cols
-        tp = attach_periods(self.trips, "movedate", period_months(self.spark, self.periods))
+        extra = (["u"] if self.spec.repeat_rate else []) + (["groups"] if self.group_cols else [])
+        hh = self.hh.select(
+            F.col("hhkey").alias("_hk"), *PERIOD_KEY, F.col("start").alias("_start"), F.col("end").alias("_end"),
+            "weight_wave", "stratum", *extra)
+        d = F.col("movedate")
+        tp = self.trips.join(hh, (F.col("hhkey") == hh["_hk"]) & (d >= hh["_start"]) & (d < hh["_end"]))
         sums = [F.count(F.lit(1)).alias("trips_raw"), F.sum("fullmass").alias("fullmass")]
         for m in ["value", "volume_gl", "volume_pack"] + (["volume_su"] if self.spec.standard_units else []):
             sums.append(F.sum(m).alias(m))
-        per_hh = tp.groupBy(*PERIOD_KEY, *cells, "hhkey").agg(*sums)
-        hh = self.hh.select(*PERIOD_KEY, "hhkey", "weight_wave", "stratum")
-        out = per_hh.join(hh, PERIOD_KEY + ["hhkey"])
-        if self.spec.repeat_rate:
-            cw = weights_ops.continuous_weights_for_periods(
-                self.spark, self.t.continuous_weights, self.t.monthly_weights, self.spec.panel, self.periods)
-            out = out.join(cw, PERIOD_KEY + ["hhkey"], "left").withColumn(
-                "u", F.coalesce(F.col("continuo_cs"), F.lit(0.0))).drop("continuo_cs")
-        return out
+        # the household attributes depend on (period, hhkey) only; as keys they ride along for free
+        return tp.groupBy(*PERIOD_KEY, *cells, "hhkey", "weight_wave", "stratum", *extra).agg(*sums)
+
+    def _explode_groups(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("_g", F.explode("groups")).select("*", "_g.*").drop("_g", "groups")
 
     # -- stage 5: strata -----------------------------------------------------------------------
     def _strata_sums(self, buyers: DataFrame, keys: list[str]) -> DataFrame:
@@ -329,16 +373,38 @@ class KpiPlan:
     def population_strata(self) -> DataFrame:
         """Population per period and stratum (all weighted households the model sees)."""
         pop = weights_ops.population(self.hh)
-        pop = weights_ops.with_projection(pop, self.t.panels, self.spec.panel, self.spec.scale)
+        pop = self._with_p(pop)
         return pop.withColumn("population", F.col("_P") * F.col("_wsum")).drop("_wsum", "_P")
 
+    @cached_property
+    def strata_sums(self) -> DataFrame:
+        """Projected sums per period, cell, stratum and (with groups) household group.
+
+        With household groups every buyer row is also counted once in a "total" row (``_total``
+        true, null group), so one aggregation over the buyers yields both the stratum totals the
+        model is fitted on and the group rows that share them out.  That small result is
+        persisted: both branches read it instead of re-running the pass over the lines.
+        """
+        keys = PERIOD_KEY + self.cell_cols + ["stratum"]
+        buyers = self.buyers
+        if self.group_cols:
+            total = F.struct(*[F.lit(None).cast(t).alias(c) for c, t in zip(self.group_cols, self._group_types)],
+                             F.lit(True).alias("_total"))
+            tagged = F.transform("groups", lambda g: F.struct(*[g[c].alias(c) for c in self.group_cols],
+                                                               F.lit(False).alias("_total")))
+            buyers = buyers.withColumn("_g", F.explode(F.concat(F.array(total), tagged))).select(
+                "*", "_g.*").drop("_g", "groups")
+            keys = keys + self.group_cols + ["_total"]
+        st = self._strata_sums(buyers, keys)
+        st = self._project(self._with_p(st))
+        return st.persist(StorageLevel.MEMORY_AND_DISK) if self.group_cols else st
+
     @cached_property
     def strata(self) -> DataFrame:
         """Per period, cell and stratum: base measures, population and the corrected buyers."""
-        keys = PERIOD_KEY + self.cell_cols + ["stratum"]
-        st = self._strata_sums(self.buyers, keys)
-        st = weights_ops.with_projection(st, self.t.panels, self.spec.panel, self.spec.scale)
-        st = self._project(st)
+        st = self.strata_sums
+        if self.group_cols:
+            st = st.where(F.col("_total")).drop("_total", *self.group_cols)
         pop = self.population_strata.select(*PERIOD_KEY, "stratum", "population")
         st = st.join(pop, PERIOD_KEY + ["stratum"], "left")
         return nbd.with_correction(st)
@@ -366,11 +432,7 @@ class KpiPlan:
     @cached_property
     def group_strata(self) -> DataFrame:
         """Per period, cell, household group and stratum: the group's share of corrected buyers."""
-        groups = self.group_cols
-        gb = self.buyers.join(self.hh_groups, PERIOD_KEY + ["hhkey"])
-        keys = PERIOD_KEY + self.cell_cols + groups + ["stratum"]
-        gs = self._project(weights_ops.with_projection(
-            self._strata_sums(gb, keys), self.t.panels, self.spec.panel, self.spec.scale))
+        gs = self.strata_sums.where(~F.col("_total")).drop("_total")
         keys_t = PERIOD_KEY + self.cell_cols + ["stratum"]
         tot = self.strata.select(*[F.col(k).alias(f"_t_{k}") for k in keys_t],
                                  F.col("buyers_wave").alias("_bw_total"), F.col("buyers_rp").alias("_rp_total"))
@@ -381,17 +443,15 @@ class KpiPlan:
     def group_measures(self) -> DataFrame:
         """Per period, cell and household group: uncorrected measures (no buyer model)."""
         keys = PERIOD_KEY + self.cell_cols + self.group_cols
-        gb = self.buyers.join(self.hh_groups, PERIOD_KEY + ["hhkey"])
-        sums = weights_ops.with_projection(self._strata_sums(gb, keys), self.t.panels, self.spec.panel,
-                                           self.spec.scale)
+        sums = self._with_p(self._strata_sums(self._explode_groups(self.buyers), keys))
         return self._project(sums).drop("_P")
 
     @cached_property
     def group_population(self) -> DataFrame:
         groups = self.group_cols
-        pop = self.hh.join(self.hh_groups, PERIOD_KEY + ["hhkey"]).groupBy(*PERIOD_KEY, *groups).agg(
-            F.sum("weight_wave").alias("_wsum"))
-        pop = weights_ops.with_projection(pop, self.t.panels, self.spec.panel, self.spec.scale)
+        pop = self._explode_groups(self.hh.select(*PERIOD_KEY, "weight_wave", "groups")).groupBy(
+            *PERIOD_KEY, *groups).agg(F.sum("weight_wave").alias("_wsum"))
+        pop = self._with_p(pop)
         return pop.withColumn("population", F.col("_P") * F.col("_wsum")).drop("_wsum", "_P")
 
     @cached_property
@@ -407,10 +467,19 @@ class KpiPlan:
         pop = self.group_population.select(*[F.col(k).alias(f"_g_{k}") for k in PERIOD_KEY + groups], "population")
         return null_safe_join(out, pop, PERIOD_KEY + groups, "_g_")
 
+    @cached_property
+    def projection(self) -> float:
+        """``P = projectc / scale`` of the panel (one dimension-table row read on the driver)."""
+        return weights_ops.projection_factor(self.t.panels, self.spec.panel, self.spec.scale)
+
+    def _with_p(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("_P", F.lit(self.projection))
+
     def release(self) -> None:
         """Drop the persisted household table once the report has been written."""
-        if "hh_all" in self.__dict__:
-            self.hh_all.unpersist()
+        for name in ("hh", "strata_sums"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
 
     def report(self) -> DataFrame:
         """Cells with derived KPIs."""
