@@ -32,7 +32,7 @@ def current_lines(movements: DataFrame, start: dt.date | None = None, end: dt.da
 
     One hash-partitioned aggregation: copies collapse map-side before the shuffle, and the output
     stays partitioned by the line key, so later joins on that key add no exchange.  Ties on
-    ``loaded_at`` are copies by contract; the struct ordering still makes the choice deterministic.
+    ``loaded_at`` are exact copies in the feed; the struct ordering still makes the choice deterministic.
     """
     rest = [c for c in movements.columns if c not in LINE_KEY and c != "loaded_at"]
     src = period_slice(movements, start, end)
