@@ -453,3 +453,69 @@ FROM lines l JOIN (SELECT DISTINCT position_number, id_rec, movedate FROM axis_p
   ON a.movedate = l.movedate AND a.id_rec = l.id_rec
 GROUP BY ALL
 """
+
+
+FREQUENCY_CLASSES = 5
+
+
+def buyer_frequency_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buying households per segment by number of trips in 2024 (1, 2, 3, 4, and 5 or more),
+    raw and wave-weighted, with each class's share of the segment's wave buyers."""
+    p = segment_plan(spark, data_dir)
+    b = p.buyers.withColumn("trips_class", F.least(F.col("trips_raw"), F.lit(FREQUENCY_CLASSES)).cast("int"))
+    dist = b.groupBy("position_number", "trips_class").agg(
+        F.count(F.lit(1)).alias("buyers_raw"), F.sum("weight_wave").alias("_bw"))
+    total = dist.groupBy("position_number").agg(F.sum("_bw").alias("_total"))
+    return dist.join(total, "position_number").select(
+        "position_number", "trips_class", "buyers_raw",
+        (F.lit(p.projection) * F.col("_bw")).alias("buyers_wave"),
+        ratio(F.col("_bw"), F.col("_total"), 100.0).alias("share"),
+    )
+
+
+BUYER_FREQUENCY_DISTRIBUTION_SQL = "WITH RECURSIVE " + SEGMENT_CELLS_SQL + """
+SELECT position_number, least(n_trips, 5)::INTEGER AS trips_class, count(*) AS buyers_raw,
+       (SELECT p FROM pp) * sum(w) AS buyers_wave,
+       100.0 * sum(w) / nullif(sum(sum(w)) OVER (PARTITION BY position_number), 0) AS share
+FROM buyer GROUP BY 1, 2
+"""
+
+
+def segment_value_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projected value per segment for calendar 2024 against calendar 2023 (both in one plan),
+    with the growth in percent (null when the segment had no value in 2023)."""
+    prev, cur = Period.calendar_year(2023), PERIOD_2024
+    p = segment_plan(spark, data_dir, periods=[prev, cur])
+    v = p.cells.select("month_end", "position_number", "value")
+    now = v.where(F.col("month_end") == F.lit(cur.month_end)).select("position_number", "value")
+    before = v.where(F.col("month_end") == F.lit(prev.month_end)).select(
+        "position_number", F.col("value").alias("value_prev"))
+    return now.join(before, "position_number", "full").select(
+        "position_number", "value", "value_prev",
+        (ratio(F.col("value"), F.col("value_prev"), 100.0) - F.lit(100.0)).alias("growth"))
+
+
+SEGMENT_VALUE_GROWTH_SQL = "WITH " + CURRENT_LINES_SQL + """,
+mw AS (SELECT DISTINCT hhkey, dt_start, dt_end, rwbasis, continuo FROM monthly_weights WHERE id_panel = 1),
+fac AS (SELECT movedate, id_rec, rwcompen FROM movement_factors WHERE id_panel = 1),
+ax AS (SELECT DISTINCT position_number, id_rec, movedate FROM axis_purchase WHERE id_axis = 11),
+hh AS (
+    SELECT year(dt_start) AS y, hhkey FROM mw
+    WHERE dt_start >= DATE '2023-01-01' AND dt_end < DATE '2025-01-01' GROUP BY 1, 2
+),
+v AS (
+    SELECT year(l.movedate) AS y, a.position_number,
+           (SELECT projectc / 1000.0 FROM panels WHERE id_panel = 1) * coalesce(sum(l.valuetot * fac.rwcompen * w.continuo), 0) AS value
+    FROM cur l
+    JOIN mw w ON w.hhkey = l.hhkey AND l.movedate BETWEEN w.dt_start AND w.dt_end
+    JOIN ax a ON a.movedate = l.movedate AND a.id_rec = l.id_rec
+    LEFT JOIN fac ON fac.movedate = l.movedate AND fac.id_rec = l.id_rec
+    WHERE l.movedate >= DATE '2023-01-01' AND l.movedate < DATE '2025-01-01'
+      AND (year(l.movedate), l.hhkey) IN (SELECT (y, hhkey) FROM hh)
+    GROUP BY 1, 2
+)
+SELECT coalesce(c.position_number, p.position_number) AS position_number, c.value, p.value AS value_prev,
+       100.0 * c.value / nullif(p.value, 0) - 100.0 AS growth
+FROM (SELECT * FROM v WHERE y = 2024) c FULL JOIN (SELECT * FROM v WHERE y = 2023) p
+  ON p.position_number = c.position_number
+"""
