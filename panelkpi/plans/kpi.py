@@ -71,6 +71,10 @@ class KpiSpec:
     * ``article_scope``: article versions ``(article, reporting_from, to_date)`` in scope.
     * ``cell_labels``: a purchase-axis cell is ``(id_axis, position_number, autolabel)``; with
       False it is the position alone and a line counts once per position whatever its labels.
+    * ``household_buckets``: above 1, each household's trips are spread over that many buckets
+      (by day and shop) for the household-keyed joins, with the household tables replicated per
+      bucket and the buyer totals summed in two steps.  Use it when one household key may hold
+      a large share of all lines (for example a catch-all key for unidentified buyers).
     """
 
     panel: int = 1
@@ -90,6 +94,7 @@ class KpiSpec:
     unflagged_only: bool = False
     article_scope: DataFrame | None = None
     cell_labels: bool = True
+    household_buckets: int = 1
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], prefix: str, how: str = "left") -> DataFrame:
@@ -196,6 +201,14 @@ class KpiPlan:
         w = weights_ops.panel_weights(self.t.monthly_weights, self.spec.panel)
         return w.where((F.col("dt_end") >= F.lit(self.lo)) & (F.col("dt_start") < F.lit(self.hi)))
 
+    @property
+    def buckets(self) -> int:
+        return max(1, int(self.spec.household_buckets))
+
+    def _bucket(self):
+        """A trip's bucket: a hash of its day and shop, so one household's trips spread out."""
+        return F.pmod(F.xxhash64("movedate", "id_shop"), F.lit(self.buckets)).cast("int")
+
     @cached_property
     def trips(self) -> DataFrame:
         """One row per cell and trip with its monthly-weighted sums; hash-partitioned by ``hhkey``.
@@ -226,10 +239,18 @@ class KpiPlan:
         w = self.weights.select(
             F.col("hhkey").alias("_whh"), F.col("dt_start").alias("_ws"), F.col("dt_end").alias("_we"),
             F.col("continuo").alias("fullmasw"),
-        ).repartition("_whh")
+        )
         d = F.col("movedate")
-        joined = pre.repartition("hhkey").join(
-            w, (F.col("hhkey") == w["_whh"]) & (d >= w["_ws"]) & (d <= w["_we"]))
+        cond = (F.col("hhkey") == w["_whh"]) & (d >= w["_ws"]) & (d <= w["_we"])
+        if self.buckets > 1:
+            pre = pre.withColumn("_bucket", self._bucket())
+            w = w.withColumn("_wbucket", F.explode(F.sequence(F.lit(0), F.lit(self.buckets - 1))))
+            cond = (F.col("hhkey") == w["_whh"]) & (F.col("_bucket") == w["_wbucket"]) & (d >= w["_ws"]) & (
+                d <= w["_we"])
+            joined = pre.repartition("hhkey", "_bucket").join(w.repartition("_whh", "_wbucket"), cond)
+            cells = cells + ["_bucket"]
+        else:
+            joined = pre.repartition("hhkey").join(w.repartition("_whh"), cond)
         f = F.col("fullmasw")
         outs = [
             F.sum(f * F.col("_sx")).alias("value"),
@@ -332,12 +353,25 @@ class KpiPlan:
             F.col("hhkey").alias("_hk"), *PERIOD_KEY, F.col("start").alias("_start"), F.col("end").alias("_end"),
             "weight_wave", "stratum", *extra)
         d = F.col("movedate")
-        tp = self.trips.join(hh, (F.col("hhkey") == hh["_hk"]) & (d >= hh["_start"]) & (d < hh["_end"]))
+        cond = (F.col("hhkey") == hh["_hk"]) & (d >= hh["_start"]) & (d < hh["_end"])
+        measures = ["value", "volume_gl", "volume_pack"] + (["volume_su"] if self.spec.standard_units else [])
+        keys = [*PERIOD_KEY, *cells, "hhkey", "weight_wave", "stratum", *extra]
+        if self.buckets > 1:
+            hh = hh.withColumn("_hbucket", F.explode(F.sequence(F.lit(0), F.lit(self.buckets - 1)))).repartition(
+                "_hk", "_hbucket")
+            cond = cond & (F.col("_bucket") == hh["_hbucket"])
+            tp = self.trips.join(hh, cond)
+            partial = tp.groupBy(*keys, "_bucket").agg(
+                F.count(F.lit(1)).alias("trips_raw"), F.sum("fullmass").alias("fullmass"),
+                *[F.sum(m).alias(m) for m in measures])
+            return partial.groupBy(*keys).agg(
+                F.sum("trips_raw").alias("trips_raw"), F.sum("fullmass").alias("fullmass"),
+                *[F.sum(m).alias(m) for m in measures])
+        tp = self.trips.join(hh, cond)
         sums = [F.count(F.lit(1)).alias("trips_raw"), F.sum("fullmass").alias("fullmass")]
-        for m in ["value", "volume_gl", "volume_pack"] + (["volume_su"] if self.spec.standard_units else []):
-            sums.append(F.sum(m).alias(m))
+        sums += [F.sum(m).alias(m) for m in measures]
         # the household attributes depend on (period, hhkey) only; as keys they ride along for free
-        return tp.groupBy(*PERIOD_KEY, *cells, "hhkey", "weight_wave", "stratum", *extra).agg(*sums)
+        return tp.groupBy(*keys).agg(*sums)
 
     def _explode_groups(self, df: DataFrame) -> DataFrame:
         return df.withColumn("_g", F.explode("groups")).select("*", "_g.*").drop("_g", "groups")

@@ -160,3 +160,10 @@ def test_empty_input_keeps_schema(spark):
     empty = t.replace(movements=t.movements.limit(0))
     cells = KpiPlan(spark, empty, [PERIOD], KpiSpec(purchase_axis=1)).cells
     assert cells.count() == 0 and {"value", "buyers", "population"} <= set(cells.columns)
+
+
+def test_household_buckets_on_real_tables(spark, small_dir):
+    cols = ["position_number", "value", "buyers_raw", "trips_raw", "buyers", "trips", "population"]
+    base = measures.segment_plan(spark, small_dir).cells.select(*cols).toPandas()
+    salted = measures.segment_plan(spark, small_dir, household_buckets=8).cells.select(*cols).toPandas()
+    assert compare(salted, base) is None

@@ -82,3 +82,10 @@ def test_projection_constant_scales_counts_not_ratios(spark):
     assert scaled["buyers"] == approx(3 * base["buyers"])
     for ratio in ["penetration", "frequency", "spend_per_buyer", "avg_price_g"]:
         assert scaled[ratio] == approx(base[ratio])
+
+
+def test_household_buckets_do_not_change_results(spark):
+    base = derived_kpis(plan(spark, household_axis=6, repeat_rate=True).cells).toPandas()
+    salted = derived_kpis(plan(spark, household_axis=6, repeat_rate=True, household_buckets=4).cells).toPandas()
+    from panelkpi.testing import compare
+    assert compare(salted[base.columns], base) is None
