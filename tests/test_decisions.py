@@ -167,3 +167,18 @@ def test_household_buckets_on_real_tables(spark, small_dir):
     base = measures.segment_plan(spark, small_dir).cells.select(*cols).toPandas()
     salted = measures.segment_plan(spark, small_dir, household_buckets=8).cells.select(*cols).toPandas()
     assert compare(salted, base) is None
+
+
+def test_filter_names_and_exact_text(spark):
+    from panelkpi.functions.names import filter_name, filter_name_py
+    from panelkpi.operators import households as hh_ops
+
+    # made-up labels: a leading space, Cyrillic text, a case-only duplicate
+    labels = ["  Dairy", "Напитки / порфен", "Cheese snacks", "cheese snacks", "A-B"]
+    got = [r[0] for r in spark.createDataFrame([(x,) for x in labels], "l string").select(
+        filter_name(F.col("l"))).collect()]
+    assert got == [filter_name_py(x) for x in labels]
+    assert got == ["flth__dairy", "flth__", "flth_cheese_snacks", "flth_cheese_snacks", "flth_a_b"]
+    df = spark.createDataFrame([("Capital south",), ("Capital south ",), (None,), ("capital south",)], "c string")
+    assert df.where(hh_ops.in_list("c", ["Capital south"])).count() == 1
+    assert df.where(hh_ops.not_equals("c", "Capital south")).count() == 2
