@@ -53,7 +53,8 @@ def ingest_movements(spark: SparkSession, raw: DataFrame, clean_path: str, quara
                      ) -> DataFrame:
     """Write the clean line table partitioned by purchase month; return it as read back."""
     clean, bad = clean_movements(raw)
-    write_partitions(clean.withColumn(MONTH, F.trunc("movedate", "month")), clean_path, [MONTH])
+    write_partitions(clean.withColumn(MONTH, F.trunc("movedate", "month")), clean_path, [MONTH],
+                     cluster_by=["movedate", "id_rec"])
     _write_quarantine(bad, quarantine_path)
     return spark.read.parquet(clean_path).drop(MONTH)
 
@@ -82,7 +83,8 @@ def clean_weights(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def ingest_weights(spark: SparkSession, raw: DataFrame, clean_path: str, quarantine_path: str | None = None
                    ) -> DataFrame:
     clean, bad = clean_weights(raw)
-    write_partitions(clean.withColumn(MONTH, F.col("dt_start")), clean_path, [MONTH])
+    write_partitions(clean.withColumn(MONTH, F.col("dt_start")), clean_path, [MONTH],
+                     cluster_by=["dt_start", "id_panel", "hhkey"])
     _write_quarantine(bad, quarantine_path)
     return spark.read.parquet(clean_path).drop(MONTH).select(*schemas.MONTHLY_WEIGHTS.fieldNames())
 
@@ -104,7 +106,8 @@ def clean_households(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def ingest_households(spark: SparkSession, raw: DataFrame, clean_path: str, quarantine_path: str | None = None
                       ) -> DataFrame:
     clean, bad = clean_households(raw)
-    write_partitions(clean.withColumn(MONTH, F.col("dt_record")), clean_path, [MONTH])
+    write_partitions(clean.withColumn(MONTH, F.col("dt_record")), clean_path, [MONTH],
+                     cluster_by=["dt_record", "hhkey"])
     _write_quarantine(bad, quarantine_path)
     return spark.read.parquet(clean_path).drop(MONTH).select(*schemas.HOUSEHOLDS.fieldNames())
 
@@ -148,7 +151,7 @@ def merge_latest_lines(spark: SparkSession, target_path: str, batch: DataFrame)
             F.when(F.col("_had") == 0, "insert").when(F.col("_new") == 1, "update").otherwise("unchanged"),
         ).drop("_old_first", "_new", "_had")
     merged = merged.checkpoint(eager=True)
-    write_partitions(merged.select(*cols, MONTH), target_path, [MONTH])
+    write_partitions(merged.select(*cols, MONTH), target_path, [MONTH], cluster_by=["movedate", "id_rec"])
     return merged.where(F.col("change") != "unchanged").select(*LINE_KEY, "change")
 
 
@@ -172,5 +175,5 @@ def refresh_monthly_totals(spark: SparkSession, movements: DataFrame, totals_pat
     touched = touched_months(movements, since).checkpoint(eager=True)
     rows = movements.where(F.col("movedate").isNotNull()).join(
         F.broadcast(touched), F.trunc("movedate", "month") == touched[MONTH], "left_semi")
-    write_partitions(monthly_totals(current_lines(rows)), totals_path, [MONTH])
+    write_partitions(monthly_totals(current_lines(rows)), totals_path, [MONTH], cluster_by=[MONTH])
     return touched

@@ -17,8 +17,16 @@ def publish_table(spark: SparkSession, df: DataFrame, path: str, fmt: str = "par
     return spark.read.format(fmt).load(path)
 
 
-def write_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
-    """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds."""
+def write_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet",
+                     cluster_by: list[str] | None = None) -> None:
+    """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
+
+    With ``cluster_by`` (unique or near-unique keys led by the partition column) rows are first
+    range-partitioned on them, so each task writes one or two table partitions instead of every
+    task writing a small file into every partition.
+    """
+    if cluster_by:
+        df = df.repartitionByRange(*cluster_by)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
