@@ -7,6 +7,7 @@ DataFrame: Spark pushes later filters and projections into the Parquet reader.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -95,14 +96,19 @@ class PanelTables:
     @classmethod
     def load(cls, spark: SparkSession, folder: str, names: list[str] | None = None) -> "PanelTables":
         """Scan the named tables (all that exist when ``names`` is None) from ``folder``."""
-        if names is not None:
-            return cls(**{n: read_table(spark, folder, n) for n in names})
-        found = {}
-        for name in cls.__dataclass_fields__:
+        # each schema check reads a file footer in a small Spark job; run them side by side
+        wanted = list(names) if names is not None else list(cls.__dataclass_fields__)
+
+        def one(name: str):
             try:
-                found[name] = read_table(spark, folder, name)
+                return name, read_table(spark, folder, name)
             except AnalysisException:
-                continue
+                if names is not None:
+                    raise
+                return name, None
+
+        with ThreadPoolExecutor(max_workers=min(8, max(1, len(wanted)))) as pool:
+            found = {n: df for n, df in pool.map(one, wanted) if df is not None}
         return cls(**found)
 
     def replace(self, **changes: DataFrame) -> "PanelTables":
