@@ -1,7 +1,8 @@
 """A local Spark session configured the way the package expects.
 
-Clusters bring their own session; the settings that matter for correctness are the UTC session
-time zone and adaptive query execution.
+Clusters bring their own session; ``DEFAULTS`` lists the settings the reports are tuned for (UTC
+session time zone, adaptive execution with skew handling, dynamic partition overwrite) and should
+be set there too.
 """
 
 from __future__ import annotations
@@ -13,6 +14,9 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # split an oversized household partition of the trip joins even though the buyer
+    # aggregation after them then needs one more exchange (only when skew is detected)
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
