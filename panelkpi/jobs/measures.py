@@ -519,3 +519,44 @@ SELECT coalesce(c.position_number, p.position_number) AS position_number, c.valu
 FROM (SELECT * FROM v WHERE y = 2024) c FULL JOIN (SELECT * FROM v WHERE y = 2023) p
   ON p.position_number = c.position_number
 """
+
+
+DISTRICT_AXIS = 91
+
+
+def segment_penetration_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected buyers, population and penetration of each segment by district, 2024.
+
+    Districts form a household axis built from the snapshots (the district at each household's
+    last weighted month); corrected buyers are shared out by wave buyers as for any household axis.
+    """
+    from panelkpi.operators.axes import attribute_axis
+
+    t = tables(spark, data_dir, *CORE, "households")
+    t = t.replace(axis_household=attribute_axis(t.households, "district", DISTRICT_AXIS))
+    spec = KpiSpec(panel=PANEL, purchase_axis=SEGMENT_AXIS, household_axis=DISTRICT_AXIS, cell_labels=False)
+    c = KpiPlan(spark, t, [PERIOD_2024], spec).cells
+    return c.select("position_number", F.col("autolabel_hh").alias("district"), "buyers", "population",
+                    ratio(F.col("buyers"), F.col("population"), 100.0).alias("penetration"))
+
+
+SEGMENT_PENETRATION_BY_DISTRICT_SQL = "WITH RECURSIVE " + SEGMENT_CELLS_SQL + """,
+grp AS (
+    SELECT hh.hhkey, hh.w, h.district
+    FROM hh LEFT JOIN households h ON h.hhkey = hh.hhkey AND h.dt_record = hh.last_month
+),
+gb AS (
+    SELECT b.position_number, g.district, b.stratum, (SELECT p FROM pp) * sum(b.w) AS bw
+    FROM buyer b JOIN grp g ON g.hhkey = b.hhkey GROUP BY ALL
+),
+alloc AS (
+    SELECT gb.position_number, gb.district,
+           sum(CASE WHEN c.buyers_wave = 0 THEN 0 ELSE c.buyers_rp * gb.bw / c.buyers_wave END) AS buyers
+    FROM gb JOIN corrected c ON c.position_number = gb.position_number AND c.stratum = gb.stratum
+    GROUP BY ALL
+),
+gpop AS (SELECT district, (SELECT p FROM pp) * sum(w) AS population FROM grp GROUP BY ALL)
+SELECT a.position_number, a.district, a.buyers, gpop.population,
+       100.0 * a.buyers / nullif(gpop.population, 0) AS penetration
+FROM alloc a JOIN gpop ON gpop.district IS NOT DISTINCT FROM a.district
+"""

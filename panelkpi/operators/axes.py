@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkpi.operators.joins import broadcast_if_small
@@ -124,3 +124,18 @@ def household_positions(hh_periods: DataFrame, axis_household: DataFrame, id_axi
     ).distinct()
     cond = (F.col("hhkey") == axis["_ahh"]) & (F.col(snapshot_col) == axis["_adt"])
     return hh_periods.join(axis, cond, "left").drop("_ahh", "_adt")
+
+
+def attribute_axis(households: DataFrame, attribute: str, id_axis: int) -> DataFrame:
+    """A household axis from a demographic attribute: one position per distinct non-null value
+    (numbered in text order, the value as label), holding every snapshot with that value.
+
+    The distinct values form a dimension-sized frame; it is numbered and broadcast back after a
+    size check, so the snapshots themselves are never moved into one task.
+    """
+    values = households.select(attribute).where(F.col(attribute).isNotNull()).distinct()
+    numbered = values.withColumn(
+        "position_number", F.dense_rank().over(Window.orderBy(attribute)).cast("int"))
+    return households.join(broadcast_if_small(numbered), attribute).select(
+        F.lit(id_axis).cast("int").alias("id_axis"), "position_number", F.col(attribute).alias("autolabel"),
+        "hhkey", "dt_record")
