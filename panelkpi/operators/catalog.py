@@ -6,9 +6,6 @@ flt_name, flt_path)``.  Plain Parquet has no transactions, so one writer at a ti
 
 from __future__ import annotations
 
-import shutil
-from urllib.parse import urlparse
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +13,7 @@ from pyspark.sql import functions as F
 from panelkpi.functions.names import filter_name, filter_name_py
 from panelkpi.operators import households as hh_ops
 from panelkpi.sources.schemas import FILTER_CATALOG
-from panelkpi.sources.storage import checkpoint_root
+from panelkpi.sources.storage import checkpoint_root, fresh_dir
 
 
 class FilterRejected(ValueError):
@@ -82,12 +79,6 @@ def upsert_catalog(catalog: DataFrame, requests: DataFrame, allowed: list[str]
     return resolved, new_rows, rejected
 
 
-def _remove_own_folder(path: str) -> None:
-    parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        shutil.rmtree(parsed.path if parsed.scheme else path, ignore_errors=True)
-
-
 AUDIT_SCHEMA = "id_flth bigint, flt_name string, households bigint, published_households bigint, status string"
 
 
@@ -110,11 +101,12 @@ def build_filter(spark: SparkSession, households: DataFrame, namespace: str, lab
     new_rows.write.mode("append").parquet(catalog_path)
     id_flth = read_catalog(spark, catalog_path).where(
         (F.col("client_schema") == namespace) & (F.col("flt_name") == name)).agg(F.min("id_flth")).first()[0]
-    target = f"{publish_root}/{name}"
-    members = hh_ops.publish_members(households, id_flth, condition)
-    members.write.mode("overwrite").parquet(target)
-    published = spark.read.parquet(target).agg(F.count_distinct("hhkey")).first()[0]
+    # members are staged and recounted first; the published table is only written once both
+    # counts agree, so a failed check never leaves a partial filter behind
+    staged = fresh_dir(spark, f"filter-{name}")
+    hh_ops.publish_members(households, id_flth, condition).write.parquet(staged)
+    published = spark.read.parquet(staged).agg(F.count_distinct("hhkey")).first()[0]
     status = "ok" if published == size and size > 0 else "rejected"
-    if status != "ok":
-        _remove_own_folder(target)
+    if status == "ok":
+        spark.read.parquet(staged).write.mode("overwrite").parquet(f"{publish_root}/{name}")
     return spark.createDataFrame([(id_flth, name, size, published, status)], AUDIT_SCHEMA)
