@@ -73,13 +73,14 @@ def batch_periods() -> list[Period]:
 def multi_period_plan(spark: SparkSession, data_dir: str, periods: list[Period] | None = None) -> tuple:
     t = tables(spark, data_dir, *AXIS_TABLES)
     spec = KpiSpec(panel=PANEL, purchase_axis=BRAND_AXIS, shop_axis=CHAIN_AXIS, household_axis=LIFESTAGE_AXIS,
-                   repeat_rate=True)
+                   repeat_rate=True, show_empty_positions=True)
     return t, KpiPlan(spark, t, periods or batch_periods(), spec)
 
 
 def multi_period_rows(spark: SparkSession, data_dir: str, periods: list[Period] | None = None) -> DataFrame:
     """Brands x chains x life-stage groups with repeat rate, derived KPIs and labels, for every
-    period of the batch in one plan, tagged by ``month_end`` and ``duration``."""
+    period of the batch in one plan, tagged by ``month_end`` and ``duration``; brand positions
+    without purchases in a period are listed with zero measures."""
     t, p = multi_period_plan(spark, data_dir, periods)
     return labelled(derived_kpis(p.cells, WITHOUT_SU), t.axis_data, ["", "_shop", "_hh"])
 

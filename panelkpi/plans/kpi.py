@@ -46,6 +46,10 @@ from panelkpi.sources.tables import PanelTables
 
 HH_AXIS = axes.suffixed("_hh")
 
+# Measures an absent position reports as zero; ratios and the repeat rate stay null.
+ZERO_FILLED = ["value", "volume_gl", "volume_pack", "volume_su", "trips_raw", "trips_wave", "trips",
+               "buyers_raw", "buyers_wave", "buyers", "population"]
+
 BASE_MEASURES = [
     "value", "volume_gl", "volume_pack", "volume_su", "trips_raw", "trips_wave", "trips",
     "buyers_raw", "buyers_wave", "buyers", "population", "repeat_rate",
@@ -75,6 +79,8 @@ class KpiSpec:
       (by day and shop) for the household-keyed joins, with the household tables replicated per
       bucket and the buyer totals summed in two steps.  Use it when one household key may hold
       a large share of all lines (for example a catch-all key for unidentified buyers).
+    * ``show_empty_positions``: list every visible purchase-axis position of the registry
+      (``tables.axis_data``), with zero measures where no purchase fell.
     """
 
     panel: int = 1
@@ -95,6 +101,7 @@ class KpiSpec:
     article_scope: DataFrame | None = None
     cell_labels: bool = True
     household_buckets: int = 1
+    show_empty_positions: bool = False
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], prefix: str, how: str = "left") -> DataFrame:
@@ -495,11 +502,34 @@ class KpiPlan:
         if not self.group_cols:
             out = self._cells_from_strata(self.strata, keys, "buyers_rp")
             pop = self.population_strata.groupBy(*PERIOD_KEY).agg(F.sum("population").alias("population"))
-            return out.join(pop, PERIOD_KEY, "left")
-        groups = self.group_cols
-        out = self._cells_from_strata(self.group_strata, keys + groups, "buyers_alloc")
-        pop = self.group_population.select(*[F.col(k).alias(f"_g_{k}") for k in PERIOD_KEY + groups], "population")
-        return null_safe_join(out, pop, PERIOD_KEY + groups, "_g_")
+            out = out.join(pop, PERIOD_KEY, "left")
+        else:
+            groups = self.group_cols
+            out = self._cells_from_strata(self.group_strata, keys + groups, "buyers_alloc")
+            pop = self.group_population.select(*[F.col(k).alias(f"_g_{k}") for k in PERIOD_KEY + groups],
+                                               "population")
+            out = null_safe_join(out, pop, PERIOD_KEY + groups, "_g_")
+        if self.spec.show_empty_positions and self.spec.purchase_axis is not None:
+            out = self._with_empty_positions(out)
+        return out
+
+    def _with_empty_positions(self, cells: DataFrame) -> DataFrame:
+        """Add one row per period and visible purchase-axis position that no purchase reached,
+        with zero measures and null other keys (one row per absent position, no cross product).
+
+        Visible positions come from the registry; periods are parameters, exploded onto them.
+        """
+        from panelkpi.functions.periods import periods_column
+        from panelkpi.operators.labels import visible_positions
+
+        key = PERIOD_KEY + ["id_axis", "position_number"]
+        shown = visible_positions(self.t.axis_data, self.spec.purchase_axis).select("id_axis", "position_number")
+        shown = shown.withColumn("_p", F.explode(periods_column(self.periods))).select(
+            "_p.month_end", "_p.duration", "id_axis", "position_number")
+        absent = shown.join(cells.select(*key).distinct(), key, "left_anti")
+        zero = [c for c in cells.columns if c in ZERO_FILLED]
+        filler = absent.select(*key, *[F.lit(0).cast(cells.schema[c].dataType).alias(c) for c in zero])
+        return cells.unionByName(filler, allowMissingColumns=True)
 
     @cached_property
     def projection(self) -> float:

@@ -89,3 +89,19 @@ def test_household_buckets_do_not_change_results(spark):
     salted = derived_kpis(plan(spark, household_axis=6, repeat_rate=True, household_buckets=4).cells).toPandas()
     from panelkpi.testing import compare
     assert compare(salted[base.columns], base) is None
+
+
+def test_empty_positions_are_listed_once(spark):
+    from panelkpi.sources import schemas
+
+    t = tables(spark)
+    # made-up registry: position 1 has purchases, 2 none, 3 is hidden
+    reg = spark.createDataFrame([(1, 1, 0, "show", "Total"), (1, 2, 1, None, "Empty"), (1, 3, 1, "hide only", "x")],
+                                schemas.AXIS_DATA)
+    p = KpiPlan(spark, t.replace(axis_data=reg), [PERIOD],
+                KpiSpec(purchase_axis=1, household_axis=6, show_empty_positions=True))
+    rows = p.cells.collect()
+    empty = [r for r in rows if r["position_number"] == 2]
+    assert len(empty) == 1 and empty[0]["value"] == 0 and empty[0]["buyers"] == 0
+    assert empty[0]["position_number_hh"] is None
+    assert not [r for r in rows if r["position_number"] == 3]
