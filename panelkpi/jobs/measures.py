@@ -560,3 +560,36 @@ SELECT a.position_number, a.district, a.buyers, gpop.population,
        100.0 * a.buyers / nullif(gpop.population, 0) AS penetration
 FROM alloc a JOIN gpop ON gpop.district IS NOT DISTINCT FROM a.district
 """
+
+
+def brand_share_of_requirement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each brand (axis 12, 2024): its buyers, its projected value, what those same buyers
+    spent in the segments 1+2 total (position 1), and the brand's share of that requirement."""
+    t = tables(spark, data_dir, *CORE)
+    p = KpiPlan(spark, t, [PERIOD_2024], KpiSpec(panel=PANEL, purchase_axis=BRAND_AXIS, cell_labels=False))
+    b = p.buyers.select(*PERIOD_KEY, "position_number", "hhkey", F.coalesce("value", F.lit(0.0)).alias("value"))
+    total = b.where(F.col("position_number") == 1).select(*PERIOD_KEY, "hhkey", F.col("value").alias("_req"))
+    brands = b.where(F.col("position_number") != 1).join(total, PERIOD_KEY + ["hhkey"], "left")
+    P = F.lit(p.projection)
+    return brands.groupBy("position_number").agg(
+        F.count(F.lit(1)).alias("buyers_raw"),
+        (P * F.sum("value")).alias("value"),
+        (P * F.coalesce(F.sum("_req"), F.lit(0.0))).alias("category_value"),
+    ).withColumn("share_of_requirement", ratio(F.col("value"), F.col("category_value"), 100.0))
+
+
+BRAND_SHARE_OF_REQUIREMENT_SQL = "WITH " + WEIGHTED_2024_SQL + """,
+ax AS (SELECT DISTINCT position_number, id_rec, movedate FROM axis_purchase WHERE id_axis = 12),
+hv AS (
+    SELECT a.position_number, wl.hhkey, coalesce(sum(wl.valuetot * wl.c * wl.f), 0) AS v
+    FROM wl JOIN ax a ON a.movedate = wl.movedate AND a.id_rec = wl.id_rec
+    WHERE wl.hhkey IN (SELECT hhkey FROM hh)
+    GROUP BY ALL
+)
+SELECT b.position_number, count(*) AS buyers_raw, (SELECT p FROM pp) * sum(b.v) AS value,
+       (SELECT p FROM pp) * coalesce(sum(t.v), 0) AS category_value,
+       100.0 * sum(b.v) / nullif(coalesce(sum(t.v), 0), 0) AS share_of_requirement
+FROM hv b LEFT JOIN (SELECT hhkey, v FROM hv WHERE position_number = 1) t ON t.hhkey = b.hhkey
+WHERE b.position_number <> 1
+GROUP BY b.position_number
+"""
