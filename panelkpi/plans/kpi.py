@@ -119,7 +119,14 @@ def _sum0(c: Column) -> Column:
 
 
 class KpiPlan:
-    """Lazily built stages of one KPI report over ``periods``; see the module docstring."""
+    """Lazily built stages of one KPI report over ``periods``; see the module docstring.
+
+    Use it as a context manager when writing a report, so the persisted household and strata
+    tables are dropped afterwards::
+
+        with KpiPlan(spark, tables, periods, spec) as plan:
+            plan.report().write.parquet(path)
+    """
 
     def __init__(self, spark: SparkSession, tables: PanelTables, periods: list[Period], spec: KpiSpec):
         self.spark = spark
@@ -539,6 +546,12 @@ class KpiPlan:
     def _with_p(self, df: DataFrame) -> DataFrame:
         return df.withColumn("_P", F.lit(self.projection))
 
+    def __enter__(self) -> "KpiPlan":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        self.release()
+
     def release(self) -> None:
         """Drop the persisted household table once the report has been written."""
         for name in ("hh", "strata_sums"):

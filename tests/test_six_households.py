@@ -105,3 +105,12 @@ def test_empty_positions_are_listed_once(spark):
     assert len(empty) == 1 and empty[0]["value"] == 0 and empty[0]["buyers"] == 0
     assert empty[0]["position_number_hh"] is None
     assert not [r for r in rows if r["position_number"] == 3]
+
+
+def test_plan_releases_its_persisted_tables(spark):
+    from panel_fixture import tables as fixture_tables
+
+    with KpiPlan(spark, fixture_tables(spark), [PERIOD], KpiSpec(purchase_axis=1, household_axis=6)) as p:
+        p.cells.collect()
+        assert p.hh.storageLevel.useMemory or p.hh.storageLevel.useDisk
+    assert not (p.hh.storageLevel.useMemory or p.hh.storageLevel.useDisk)
