@@ -164,8 +164,10 @@ class KpiPlan:
     @cached_property
     def current(self) -> DataFrame:
         """Current lines over the covering range (latest load per line key)."""
-        cols = ["id_rec", "movedate", "hhkey", "article", "id_shop", "valuetot", "volumeto", "number",
-                "recordau", "loaded_at"]
+        cols = ["id_rec", "movedate", "hhkey", "article", "id_shop", "valuetot", "volumeto", "number", "loaded_at"]
+        if self.spec.unflagged_only:
+            cols.append("recordau")
+        # only the columns the report uses travel through the sort of the latest-load aggregation
         return lines_ops.current_lines(self.t.movements.select(*cols), self.lo, self.hi)
 
     @cached_property
