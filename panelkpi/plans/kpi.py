@@ -263,10 +263,12 @@ class KpiPlan:
             w = w.withColumn("_wbucket", F.explode(F.sequence(F.lit(0), F.lit(self.buckets - 1))))
             cond = (F.col("hhkey") == w["_whh"]) & (F.col("_bucket") == w["_wbucket"]) & (d >= w["_ws"]) & (
                 d <= w["_we"])
-            joined = pre.repartition("hhkey", "_bucket").join(w.repartition("_whh", "_wbucket"), cond)
+            joined = pre.join(w, cond)
             cells = cells + ["_bucket"]
         else:
-            joined = pre.repartition("hhkey").join(w.repartition("_whh"), cond)
+            # the planner inserts the hhkey exchanges itself; unlike an explicit repartition they
+            # stay open to AQE's skew-join splitting
+            joined = pre.join(w, cond)
         f = F.col("fullmasw")
         outs = [
             F.sum(f * F.col("_sx")).alias("value"),

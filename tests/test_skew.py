@@ -48,15 +48,17 @@ def test_hot_household_spreads_and_results_hold(spark):
     plain = KpiPlan(spark, t, [PERIOD], KpiSpec(purchase_axis=1, household_axis=6, repeat_rate=True))
     salted = KpiPlan(spark, t, [PERIOD], KpiSpec(purchase_axis=1, household_axis=6, repeat_rate=True,
                                                    household_buckets=8))
-    # keep every shuffle partition so the spread is visible on this small input
-    old = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # the static plan (no runtime re-planning, no broadcast) shows where the hot household's trips go
+    old = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         def spread(p):
             return p.trips.where(F.col("hhkey") == 1).select(F.spark_partition_id().alias("p")).distinct().count()
         hot_plain, hot_salted = spread(plain), spread(salted)
     finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old)
+        for k, v in old.items():
+            spark.conf.set(k, v)
     assert hot_plain == 1 and hot_salted >= 3
     a = derived_kpis(plain.cells).toPandas()
     b = derived_kpis(salted.cells).toPandas()
