@@ -16,7 +16,8 @@ from panelkpi.jobs.lines import scope_versions
 from panelkpi.operators import households as hh_ops
 from panelkpi.operators.labels import add_labels
 from panelkpi.plans.kpi import KpiPlan, KpiSpec
-from panelkpi.sources.sinks import read_partitioned, write_period_reports
+from panelkpi.plans.batch import write_missing
+from panelkpi.sources.sinks import read_partitioned
 from panelkpi.sources.storage import fresh_dir
 
 VILLAGE = "community_size = 'Village'"
@@ -85,8 +86,12 @@ def multi_period_rows(spark: SparkSession, data_dir: str, periods: list[Period]
     return labelled(derived_kpis(p.cells, WITHOUT_SU), t.axis_data, ["", "_shop", "_hh"])
 
 
-def multi_period_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch written per period (partitions by duration and end month), read back."""
-    path = fresh_dir(spark, "multi_period_report")
-    write_period_reports(multi_period_rows(spark, data_dir), path)
+def multi_period_report(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The batch written per period (partitions by duration and end month), read back.
+
+    Only periods missing from the table at ``path`` are computed, so rerunning into the same
+    table after a failure or with new quarters finishes the batch without redoing it.
+    """
+    path = path or fresh_dir(spark, "multi_period_report")
+    write_missing(spark, batch_periods(), path, lambda todo: multi_period_rows(spark, data_dir, todo))
     return read_partitioned(spark, path)

@@ -55,3 +55,25 @@ def test_scope_report_is_a_subset_of_all_lines(spark, small_dir):
     assert len(scope) > 0
     assert (scope.buyers_raw <= scope.trips_raw).all()
     assert set(scope.flth if "flth" in scope else []) <= {True, False}
+
+
+def test_batch_writes_only_missing_periods(spark, small_dir):
+    from panelkpi.plans.batch import missing_periods, write_missing
+    from panelkpi.sources.storage import fresh_dir
+
+    path = fresh_dir(spark, "test_batch")
+    first = [Period(dt.date(2024, 3, 1), 12)]
+    both = first + [Period(dt.date(2024, 6, 1), 12)]
+    built = []
+
+    def build(periods):
+        built.append(list(periods))
+        return reports.multi_period_rows(spark, small_dir, periods)
+
+    assert write_missing(spark, first, path, build) == first
+    assert missing_periods(spark, both, path) == both[1:]
+    assert write_missing(spark, both, path, build) == both[1:]
+    assert write_missing(spark, both, path, build) == []
+    assert built == [first, both[1:]]
+    table = spark.read.parquet(path)
+    assert sorted(str(r[0]) for r in table.select("month_end").distinct().collect()) == ["2024-03-01", "2024-06-01"]
