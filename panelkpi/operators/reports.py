@@ -25,11 +25,14 @@ def period_coverage(df: DataFrame, tag: str = "hh_filter") -> DataFrame:
     return df.groupBy(tag).agg(F.count_distinct("month_end").alias("months"))
 
 
-def kpi_pivot(df: DataFrame, metrics: list[str], month_ends: list, index: list[str] = REPORT_INDEX) -> DataFrame:
+def kpi_pivot(df: DataFrame, metrics: list[str], month_ends: list, index: list[str] = REPORT_INDEX,
+              drop_empty_columns: bool = False) -> DataFrame:
     """Rows by ``index``, one column ``<metric>_<yyyyMM>`` per metric and end month.
 
     Repeated keys are averaged; rows with a null key part and rows whose metrics are all null are
-    dropped.  ``month_ends`` are passed explicitly so the pivot needs no extra pass.
+    dropped.  ``month_ends`` are passed explicitly so the pivot needs no extra pass.  With
+    ``drop_empty_columns`` metric columns without any value are removed too (one small count
+    over the pivoted rows decides which).
     """
     labels = [m.strftime("%Y%m") for m in month_ends]
     keys_present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in index])
@@ -45,7 +48,11 @@ def kpi_pivot(df: DataFrame, metrics: list[str], month_ends: list, index: list[s
     wide = wide.withColumnsRenamed(renames)
     value_cols = [f"{m}_{label}" for m in metrics for label in labels]
     any_value = reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in value_cols])
-    return wide.where(any_value).select(*index, *value_cols)
+    out = wide.where(any_value).select(*index, *value_cols)
+    if drop_empty_columns:
+        counts = out.agg(*[F.count(c).alias(c) for c in value_cols]).first().asDict()
+        out = out.select(*index, *[c for c in value_cols if counts[c] > 0])
+    return out
 
 
 def pending_periods(periods: DataFrame, done: DataFrame, key: list[str] = ["duration", "month_end"]) -> DataFrame:

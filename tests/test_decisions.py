@@ -125,6 +125,9 @@ def test_report_folder_with_differing_headers(spark):
     assert got["f a.csv"]["value_202406"] == 15.0 and got["f a.csv"]["buyers_202406"] == 3.0
     assert got["g.csv"]["value_202412"] == 30.0 and got["g.csv"]["buyers_202412"] is None
     assert len(pivot) == 2
+    slim = reports.kpi_pivot(rows, ["value", "buyers"], [dt.date(2024, 6, 1), dt.date(2024, 12, 1)],
+                             drop_empty_columns=True)
+    assert "buyers_202412" not in slim.columns and "value_202412" in slim.columns
 
 
 def test_pending_periods(spark):
