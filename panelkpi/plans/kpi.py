@@ -5,10 +5,9 @@ Stages (each a lazily built DataFrame on :class:`KpiPlan`):
 1. ``lines``   current purchase lines over the covering date range, with the panel's
                compensation factor ``c`` and the purchase / article axes.  Partitioned by the
                line key, so the factor and axis joins add no exchange for the line side.
-2. ``trips``   one row per cell and trip (household, day, shop).  Lines are pre-aggregated on
-               the full trip key first - a hot household or shop is spread over many tasks -
-               then the trip rows move to ``hhkey`` partitions, meet the household's monthly
-               weight ``f`` and stay there for every household-keyed step below.
+2. ``trips``   one row per cell and trip (household, day, shop).  Lines move once, to ``hhkey``
+               partitions, meet the household's monthly weight ``f`` there and are summed per
+               trip in place; every later household-keyed step reuses that partitioning.
 3. ``hh``      per period and weighted household: wave weight ``w``, stratum, last month.
 4. ``buyers``  per period, cell and buying household: trip counts and weighted sums.  Periods
                join here, through a broadcast month bucket, so overlapping periods share stages
@@ -229,26 +228,15 @@ class KpiPlan:
     def trips(self) -> DataFrame:
         """One row per cell and trip with its monthly-weighted sums; hash-partitioned by ``hhkey``.
 
-        Lines are first summed per cell and trip on the full trip key (a hot household, shop or
-        total position spreads over many tasks and repeated lines combine map-side), then the
-        much smaller trip rows move once to ``hhkey`` partitions.  The monthly weight joins on
-        ``hhkey`` alone with the purchase date as a range condition, so the join, the trip
-        totals and every later household-keyed step reuse that one partitioning.  A household
-        has at most one weight row per month of the covering range to test.
+        Lines move once, to ``hhkey`` partitions, where the household's monthly weight joins on
+        ``hhkey`` alone with the purchase date as a range condition (a household has at most one
+        weight row per month of the covering range to test).  The trip totals, the period and
+        household join and the buyer aggregation then reuse that partitioning.  The exchange is
+        left to the planner, so AQE's skew-join handling can split a hot household's partition;
+        ``household_buckets`` spreads such a household explicitly.
         """
-        cells = self.line_cells
         has_su = self.spec.standard_units
-        c = F.col("c")
-        aggs = [
-            F.sum(F.col("valuetot") * c).alias("_sx"),
-            F.sum(F.col("volumeto") * c).alias("_sv"),
-            F.sum(F.col("number") * c).alias("_sn"),
-            F.sum(c).alias("_sc"),
-            F.count(c).alias("_nc"),
-        ]
-        if has_su:
-            aggs.append(F.sum(F.col("volumeto") * c * F.col("su")).alias("_ssu"))
-        pre = self.lines.groupBy(*cells, *lines_ops.TRIP_KEY).agg(*aggs)
+        pre = self.lines
         if self.spec.shop_axis is not None:
             pre = axes.shop_axis(pre, self.t.axis_shop, self.spec.shop_axis)
         cells = self.cell_cols
@@ -261,24 +249,19 @@ class KpiPlan:
         if self.buckets > 1:
             pre = pre.withColumn("_bucket", self._bucket())
             w = w.withColumn("_wbucket", F.explode(F.sequence(F.lit(0), F.lit(self.buckets - 1))))
-            cond = (F.col("hhkey") == w["_whh"]) & (F.col("_bucket") == w["_wbucket"]) & (d >= w["_ws"]) & (
-                d <= w["_we"])
-            joined = pre.join(w, cond)
+            cond = cond & (F.col("_bucket") == w["_wbucket"])
             cells = cells + ["_bucket"]
-        else:
-            # the planner inserts the hhkey exchanges itself; unlike an explicit repartition they
-            # stay open to AQE's skew-join splitting
-            joined = pre.join(w, cond)
-        f = F.col("fullmasw")
+        joined = pre.join(w, cond)
+        c, f = F.col("c"), F.col("fullmasw")
         outs = [
-            F.sum(f * F.col("_sx")).alias("value"),
-            F.sum(f * F.col("_sv")).alias("volume_gl"),
-            F.sum(f * F.col("_sn")).alias("volume_pack"),
+            F.sum(F.col("valuetot") * c * f).alias("value"),
+            F.sum(F.col("volumeto") * c * f).alias("volume_gl"),
+            F.sum(F.col("number") * c * f).alias("volume_pack"),
             F.avg(f).alias("_fbar"),
-            F.max(F.try_divide(F.col("_sc"), F.col("_nc"))).alias("_cbar"),
+            F.avg(c).alias("_cbar"),
         ]
         if has_su:
-            outs.append((F.sum(f * F.col("_ssu")) / F.lit(1000.0)).alias("volume_su"))
+            outs.append((F.sum(F.col("volumeto") * c * f * F.col("su")) / F.lit(1000.0)).alias("volume_su"))
         trips = joined.groupBy(*cells, *lines_ops.TRIP_KEY).agg(*outs)
         return trips.withColumn("fullmass", F.col("_fbar") * F.coalesce(F.col("_cbar"), F.lit(0.0))).drop(
             "_fbar", "_cbar")
