@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkpi.functions.periods import Period, month_ends, periods_column, reporting_periods
+from panelkpi.functions.periods import Period, month_ends, periods_column
+from panelkpi.functions.periods import reporting_periods as period_grid
 from panelkpi.jobs.common import (
     CHAIN_AXIS, CURRENT_LINES_SQL, LINES_2024_SQL, PANEL, PERIOD_2024, WEIGHTED_2024_SQL, YEAR_END, YEAR_START,
     drop_period, tables,
@@ -81,10 +82,10 @@ PROJECTION_CONSTANT_SQL = "SELECT id_panel, projectc, projectc / 1000.0 AS facto
 
 def quarter_periods() -> list[Period]:
     """3- and 12-month periods ending on the quarters March 2021 to September 2024."""
-    return reporting_periods(month_ends(dt.date(2021, 3, 1), dt.date(2024, 9, 1)), [3, 12])
+    return period_grid(month_ends(dt.date(2021, 3, 1), dt.date(2024, 9, 1)), [3, 12])
 
 
-def reporting_periods_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every panel's reporting periods (generated per panel row, no join)."""
     panels = tables(spark, data_dir, "panels").panels
     return panels.select("id_panel", F.explode(periods_column(quarter_periods())).alias("p")).select(

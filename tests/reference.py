@@ -7,7 +7,7 @@ from panelkpi.jobs import households, ingest, labels, lines, measures
 TABLES = ["movements", "movement_factors", "monthly_weights", "continuous_weights", "households", "axis_purchase",
           "axis_household", "axis_shop", "articles", "product_groups", "panels", "axis_data"]
 
-RENAMED = {"reporting_periods_job": "REPORTING_PERIODS_SQL"}
+RENAMED: dict[str, str] = {}
 
 
 def pairs():
