@@ -8,11 +8,14 @@ Stages (each a lazily built DataFrame on :class:`KpiPlan`):
 2. ``trips``   one row per cell and trip (household, day, shop).  Lines move once, to ``hhkey``
                partitions, meet the household's monthly weight ``f`` there and are summed per
                trip in place; every later household-keyed step reuses that partitioning.
-3. ``hh``      per period and weighted household: wave weight ``w``, stratum, last month.
-4. ``buyers``  per period, cell and buying household: trip counts and weighted sums.  Periods
-               join here, through a broadcast month bucket, so overlapping periods share stages
-               1-2 and "many periods" is just a longer key.
-5. ``strata``  per period, cell and stratum, with the population and the NBD correction.
+3. ``hh``      per period and weighted household: period bounds, wave weight ``w``, stratum,
+               last month, continuous weight and household groups; partitioned by ``hhkey``
+               like the trips and persisted once.
+4. ``buyers``  per period, cell and buying household: trip counts and weighted sums.  Trips
+               meet ``hh`` on ``hhkey`` with "date within the period" as the range condition,
+               so overlapping periods share stages 1-2 and "many periods" is just a longer key.
+5. ``strata``  per period, cell and stratum, with the population and the NBD correction; one
+               aggregation also yields the household-group rows.
 6. ``cells``   summed over strata, with household groups allocated by share of wave buyers.
 
 Formulas, with ``P = projectc / scale``:
