@@ -184,3 +184,25 @@ def test_filter_names_and_exact_text(spark):
     df = spark.createDataFrame([("Capital south",), ("Capital south ",), (None,), ("capital south",)], "c string")
     assert df.where(hh_ops.in_list("c", ["Capital south"])).count() == 1
     assert df.where(hh_ops.not_equals("c", "Capital south")).count() == 2
+
+
+def test_approximate_buyers_accuracy(spark, test_data_dir):
+    import os
+
+    from panelkpi.operators import lines as line_ops
+
+    d = os.path.join(test_data_dir, "sf0.1")
+    est = measures.approx_wave_buyers(spark, d)
+    t = measures.tables(spark, d, "movements", "axis_purchase")
+    cur = line_ops.current_lines(t.movements, dt.date(2024, 1, 1), dt.date(2025, 1, 1))
+    ax = t.axis_purchase.where(F.col("id_axis") == 11).select("movedate", "id_rec", "position_number").distinct()
+    exact = cur.join(ax, ["movedate", "id_rec"]).groupBy(
+        F.trunc("movedate", "month").alias("month"), "position_number").agg(F.count_distinct("hhkey").alias("n"))
+    rows = est.join(exact, ["month", "position_number"], "full").collect()
+    assert rows
+    for r in rows:
+        assert r["buyers_est"] is not None and r["n"] is not None
+        if r["n"] < 100:
+            assert r["buyers_est"] == r["n"]
+        else:
+            assert abs(r["buyers_est"] - r["n"]) <= 0.02 * r["n"]
