@@ -14,7 +14,7 @@ from panelkpi.jobs.common import (
 )
 from panelkpi.jobs.lines import scope_versions
 from panelkpi.operators import households as hh_ops
-from panelkpi.operators.labels import add_labels
+from panelkpi.operators.labels import add_labels, registry
 from panelkpi.plans.kpi import KpiPlan, KpiSpec
 from panelkpi.plans.batch import write_missing
 from panelkpi.sources.sinks import read_partitioned
@@ -37,8 +37,10 @@ def core_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled(df: DataFrame, axis_data: DataFrame, suffixes: list[str]) -> DataFrame:
+    """Label every listed axis of a report from one prepared registry."""
+    reg = registry(axis_data)
     for s in suffixes:
-        df = add_labels(df, axis_data, s)
+        df = add_labels(df, axis_data, s, prepared=reg)
     return df
 
 

@@ -23,14 +23,24 @@ def position_name(group_name: Column, autolabel: Column) -> Column:
     return F.when(group_name.isNull() | (group_name == ""), autolabel).otherwise(group_name)
 
 
-def add_labels(df: DataFrame, axis_data: DataFrame, suffix: str = "", keep_hidden: bool = False) -> DataFrame:
-    """Add ``level``, ``hide_concat`` and ``name`` for the axis columns ``id_axis{suffix}``,
-    ``position_number{suffix}``; rows of hidden positions are dropped unless ``keep_hidden``."""
-    reg = broadcast_if_small(axis_data.select(
+def registry(axis_data: DataFrame) -> DataFrame:
+    """The registry prepared for label joins: distinct rows, broadcast after a size check."""
+    return broadcast_if_small(axis_data.select(
         F.col("id_axis").alias("_rid"), F.col("position_number").alias("_rpos"),
-        F.col("level").alias(f"level{suffix}"), F.col("hide_concat").alias(f"hide_concat{suffix}"),
-        F.col("value_group_name").alias("_rname"),
+        "level", "hide_concat", F.col("value_group_name").alias("_rname"),
     ).distinct())
+
+
+def add_labels(df: DataFrame, axis_data: DataFrame, suffix: str = "", keep_hidden: bool = False,
+               prepared: DataFrame | None = None) -> DataFrame:
+    """Add ``level``, ``hide_concat`` and ``name`` for the axis columns ``id_axis{suffix}``,
+    ``position_number{suffix}``; rows of hidden positions are dropped unless ``keep_hidden``.
+
+    ``prepared`` is :func:`registry` of ``axis_data`` when several axes are labelled in a row.
+    """
+    base = prepared if prepared is not None else registry(axis_data)
+    reg = base.select("_rid", "_rpos", F.col("level").alias(f"level{suffix}"),
+                      F.col("hide_concat").alias(f"hide_concat{suffix}"), "_rname")
     cond = (F.col(f"id_axis{suffix}") == reg["_rid"]) & (F.col(f"position_number{suffix}") == reg["_rpos"])
     out = df.join(reg, cond, "left").withColumn(
         f"name{suffix}", position_name(F.col("_rname"), F.col(f"autolabel{suffix}"))).drop("_rid", "_rpos", "_rname")
