@@ -6,6 +6,8 @@ return, everywhere in this package.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -62,3 +64,15 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         starts = np.concatenate([[0], np.cumsum(keep)])[starts]
         codes = codes[keep]
     return codes, starts, words
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], column: int, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that each holds about ``most_bytes`` of text or a single row."""
+    for batch in batches:
+        size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        start = 0
+        while start < len(size):
+            before = size[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(size, before + most_bytes, side="right")))
+            yield batch.slice(start, end - start)
+            start = end

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,3 +55,11 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
     pages = read_documents(spark, data_dir, "pages").select("page_id", "url")
     return judge_urls(pages, rule_table(spark, SITE_RULES)).select("page_id", "host", "path", "rule", "verdict", "url")
+
+
+def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """All documents tokenised and placed in sequences of 4096 tokens."""
+    from panelkpi.llm.packing import pack, tokenise
+
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack(tokenise(read_documents(spark, data_dir), path, with_ids=False))
