@@ -63,3 +63,18 @@ def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_path: str | N
 
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack(tokenise(read_documents(spark, data_dir), path, with_ids=False))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    from panelkpi.llm.vector_search import top_k
+
+    return top_k(read_documents(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document declares."""
+    from panelkpi.llm.licenses import find_licenses
+
+    found = find_licenses(read_documents(spark, data_dir).select("doc_id", "text"))
+    return found.select("doc_id", "licenses", "license_sentences")
