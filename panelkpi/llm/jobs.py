@@ -28,7 +28,7 @@ def weighted_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where credentials stand in every document: counts, a digest of the base kinds, all spans."""
-    from panelkpi.llm.secrets import BASE_RULES, MORE_RULES, find_secrets, span_list
+    from panelkpi.llm.secret_scan import BASE_RULES, MORE_RULES, find_secrets, span_list
 
     rules = BASE_RULES + MORE_RULES
     found = find_secrets(read_documents(spark, data_dir).select("doc_id", "text"), rules)
@@ -78,3 +78,21 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
     found = find_licenses(read_documents(spark, data_dir).select("doc_id", "text"))
     return found.select("doc_id", "licenses", "license_sentences")
+
+
+def quality_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned quality of every document; accepted from a score of 0.3."""
+    from panelkpi.llm.quality_model import quality_scores
+    from panelkpi.llm.text_features import held_out
+
+    scores = quality_scores(read_documents(spark, data_dir), read_documents(spark, data_dir, "labels"))
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned toxicity of every document; toxic from a score of 0.5."""
+    from panelkpi.llm.text_features import held_out
+    from panelkpi.llm.toxicity import toxicity_scores
+
+    scores = toxicity_scores(read_documents(spark, data_dir), read_documents(spark, data_dir, "labels"))
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
