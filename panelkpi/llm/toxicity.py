@@ -36,17 +36,20 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def telling_features(toxic: list[np.ndarray], other: list[np.ndarray], most: int) -> np.ndarray:
-    """Features whose share among toxic texts differs most from that among the others, by z-score."""
+    """Features clearly more or less common among toxic texts than among the others, by z-score.
+
+    One toxic text is discounted, as a word seen in one or two of them by chance says nothing.
+    """
     a, b = (np.bincount(np.concatenate(x), minlength=1 << BITS) for x in (toxic, other))
     share = (a + b) / (len(toxic) + len(other))
     spread = np.sqrt(share * (1 - share) * (1 / len(toxic) + 1 / len(other))) + 1e-9
-    z = np.abs(a / len(toxic) - b / len(other)) / spread
+    z = (np.abs(a / len(toxic) - b / len(other)) - 1 / len(toxic)) / spread
     best = np.argsort(-z, kind="stable")[:most]
     return np.sort(best[z[best] >= 4]) if (z[best] >= 4).any() else np.sort(best[:16])
 
 
-def fit(y: np.ndarray, rows: list[np.ndarray], prior: float, most_features: int = 256, steps: int = 2000,
-        rate: float = 0.05, decay: float = 1e-4) -> ToxicityModel:
+def fit(y: np.ndarray, rows: list[np.ndarray], prior: float, most_features: int = 256, steps: int = 1000,
+        rate: float = 0.1, decay: float = 1e-5) -> ToxicityModel:
     """Fit a linear model to ``y`` (1: confirmed toxic, 0: unlabelled) by the non-negative risk.
 
     Without confirmed or without unlabelled texts every score is the prior.
@@ -58,8 +61,8 @@ def fit(y: np.ndarray, rows: list[np.ndarray], prior: float, most_features: int
         return ToxicityModel(weight, float(np.log(prior / (1 - prior))))
     chosen = telling_features(toxic, other, most_features)
     p, u = (np.array([np.isin(chosen, r) for r in side], np.float32) for side in (toxic, other))
-    w, b = np.zeros(len(chosen)), 0.0
-    speed, size = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
+    w, b = np.zeros(len(chosen), np.float32), np.float32(0)
+    speed, size = np.zeros(len(w) + 1, np.float32), np.zeros(len(w) + 1, np.float32)
     for step in range(1, steps + 1):
         # logistic loss: as toxic log(1 + e^-g) has slope s - 1, as clean log(1 + e^g) has slope s
         gp, gu = p @ w + b, u @ w + b
@@ -70,7 +73,7 @@ def fit(y: np.ndarray, rows: list[np.ndarray], prior: float, most_features: int
         gradient = (as_toxic + as_clean if clean_risk >= 0 else -as_clean) + decay * np.append(w, 0)
         speed, size = 0.9 * speed + 0.1 * gradient, 0.999 * size + 0.001 * gradient**2
         move = rate * (speed / (1 - 0.9**step)) / (np.sqrt(size / (1 - 0.999**step)) + 1e-8)
-        w, b = w - move[:-1], b - move[-1]
+        w, b = (w - move[:-1]).astype(np.float32), np.float32(b - move[-1])
     weight[chosen] = w
     return ToxicityModel(weight, float(b))
 
