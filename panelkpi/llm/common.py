@@ -76,3 +76,15 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: int, most_bytes: int
             end = max(start + 1, int(np.searchsorted(size, before + most_bytes, side="right")))
             yield batch.slice(start, end - start)
             start = end
+
+
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """Only the ``used`` columns, with all others packed into ``_rest`` so that no name can clash."""
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, *([F.struct(*rest).alias("_rest")] if rest else []))
+
+
+def put_back(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` as they were before ``set_aside``, in their order."""
+    packed = df.schema["_rest"].dataType.names if "_rest" in df.columns else []
+    return df.select(*[F.col("_rest")[c].alias(c) if c in packed else F.col(f"`{c}`") for c in columns])

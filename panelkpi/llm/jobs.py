@@ -96,3 +96,10 @@ def toxicity_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     scores = toxicity_scores(read_documents(spark, data_dir), read_documents(spark, data_dir, "labels"))
     return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree to 85 per cent or more."""
+    from panelkpi.llm.near_duplicates import near_duplicates
+
+    return near_duplicates(read_documents(spark, data_dir), width=3, percent=85)
