@@ -151,7 +151,8 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, width: int, percent: i
     none = F.lit(None).cast("bigint")
     together = F.array(F.struct(none.alias("own"), F.pmod(F.xxhash64("cluster"), shared).alias("i"), F.lit(0).cast("bigint").alias("j")))
     members = clusters.select("id", F.when(F.col("parts") == 1, together).otherwise(others).alias("groups"))
-    texts = docs.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text")).join(members, "id")
+    # cluster members grow with the corpus, so they are never broadcast
+    texts = docs.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text")).join(members.hint("merge"), "id")
 
     def compare(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
