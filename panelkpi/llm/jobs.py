@@ -7,15 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkpi.llm.common import read_documents
+from panelkpi.llm.common import kept_table, read_documents
 
 
 def adaptive_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text measures, fixed base rules and the adaptive verdict for every document."""
-    from panelkpi.llm.quality_rules import MEASURED, judge, with_measures
+    from panelkpi.llm.quality_rules import MEASURED, group_limits, judge, with_measures
 
-    out = judge(with_measures(read_documents(spark, data_dir).select("doc_id", "text", "lang", "source")).drop("text"))
-    return out.select("doc_id", *MEASURED, "base_failed", "kept")
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "lang", "source")
+    measured = kept_table(with_measures(docs).drop("text"), "quality-measures")
+    return judge(measured, group_limits(measured)).select("doc_id", *MEASURED, "base_failed", "kept")
 
 
 def weighted_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,14 +113,13 @@ def thresholds(sketches: DataFrame, reach: float = 3.0, min_docs: int = 100) ->
     return both.select("g_lang", "g_source", *limits)
 
 
-def judge(measured: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
-    """``measured`` (from ``with_measures``) with ``base_failed`` and ``kept``; see ``quality_rules``.
+def group_limits(measured: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
+    """The limits of every (lang, source) among rows from ``with_measures``."""
+    return kept_table(thresholds(group_sketches(measured, lang, source)), "quality-limits")
 
-    The measured rows are written once, as they serve both the sketches and the verdict: leave out
-    the text beforehand where the result does not need it.
-    """
-    measured = kept_table(measured, "quality-measures")
-    limits = kept_table(thresholds(group_sketches(measured, lang, source)), "quality-thresholds")
+
+def judge(measured: DataFrame, limits: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
+    """Rows from ``with_measures`` with ``base_failed`` and ``kept``; see ``quality_rules``."""
     judged = measured.join(
         limits, F.col(lang).eqNullSafe(F.col("g_lang")) & F.col(source).eqNullSafe(F.col("g_source")), "left")
     outlier = F.lit(False)
@@ -139,6 +138,8 @@ def quality_rules(docs: DataFrame, text: str = "text", lang: str = "lang", sourc
     ``kept``: neither that nor an outlier of its (lang, source) group. Null languages and sources
     form groups of their own; repeated rows are judged alike; an empty table gives an empty
     result. Columns of ``docs`` named like an added one are replaced, and names starting with an
-    underscore are reserved for working columns.
+    underscore are reserved for working columns. Texts are measured twice, for the limits and for the
+    verdict, rather than copied.
     """
-    return judge(with_measures(docs, text), lang, source)
+    measures = kept_table(with_measures(docs.select(text, lang, source), text).drop(text), "quality-measures")
+    return judge(with_measures(docs, text), group_limits(measures, lang, source), lang, source)
