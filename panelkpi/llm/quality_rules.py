@@ -138,8 +138,10 @@ def quality_rules(docs: DataFrame, text: str = "text", lang: str = "lang", sourc
     ``kept``: neither that nor an outlier of its (lang, source) group. Null languages and sources
     form groups of their own; repeated rows are judged alike; an empty table gives an empty
     result. Columns of ``docs`` named like an added one are replaced, and names starting with an
-    underscore are reserved for working columns. Texts are measured twice, for the limits and for the
-    verdict, rather than copied.
+    underscore are reserved for working columns.
+
+    The measured rows are written before the verdict. A filter on it would otherwise be pushed below
+    the measures, and the planner would repeat their work inside every word.
     """
-    measures = kept_table(with_measures(docs.select(text, lang, source), text).drop(text), "quality-measures")
-    return judge(with_measures(docs, text), group_limits(measures, lang, source), lang, source)
+    measured = kept_table(with_measures(docs, text), "quality-measures")
+    return judge(measured, group_limits(measured, lang, source), lang, source)
