@@ -14,6 +14,8 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from panelkpi.session import DEFAULTS
+
 from panelkpi.jobs import households, ingest, labels, lines, measures, reports
 
 REPORTS = {
@@ -59,7 +61,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.report not in REPORTS or not args.data_dir or not args.output:
         ap.error("need a known REPORT, DATA_DIR and OUTPUT (see --list)")
-    spark = SparkSession.builder.appName(f"panelkpi-{args.report}").getOrCreate()
+    spark = SparkSession.builder.appName(f"panelkpi-{args.report}").config(map=DEFAULTS).getOrCreate()
     df = REPORTS[args.report](spark, args.data_dir)
     writer = df.write.mode("overwrite").format(args.format)
     if args.format == "csv":

@@ -14,7 +14,6 @@ from panelkpi.jobs.common import (
     drop_period, tables,
 )
 from panelkpi.operators import axes, lines, weights
-from panelkpi.operators.joins import broadcast_if_small
 from panelkpi.sources import schemas
 from panelkpi.sources.tables import scan, table_path
 
@@ -23,7 +22,7 @@ SCAN_COLUMNS = ["id_rec", "movedate", "hhkey", "article", "id_shop", "valuetot",
 
 def panel_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase feed with only the columns a report needs, after a schema check."""
-    return scan(spark, table_path(data_dir, "movements"), schemas.MOVEMENTS, SCAN_COLUMNS, on_mismatch="empty")
+    return scan(spark, table_path(data_dir, "movements"), schemas.MOVEMENTS, SCAN_COLUMNS)
 
 
 PANEL_SCAN_SQL = "SELECT " + ", ".join(SCAN_COLUMNS) + " FROM movements"
@@ -130,7 +129,7 @@ def scope_versions(articles: DataFrame, product_groups: DataFrame, imputation_co
     groups = product_groups.where(F.col("product_group").startswith(group_prefix)).select("id_pg")
     return (
         articles.where(F.col("imputati").isin(imputation_codes))
-        .join(broadcast_if_small(groups), "id_pg", "left_semi")
+        .join(groups, "id_pg", "left_semi")
         .select("article", "reporting_from", "to_date", "id_pg", "imputati")
     )
 
@@ -156,7 +155,7 @@ def _lines_2024(spark: SparkSession, data_dir: str, *more: str):
 def article_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """2024 lines matched to the article versions valid on the purchase date."""
     t, cur = _lines_2024(spark, data_dir, "articles")
-    versions = broadcast_if_small(axes.validity_overlap(t.articles, YEAR_START, YEAR_END))
+    versions = axes.validity_overlap(t.articles, YEAR_START, YEAR_END)
     return axes.article_versions(cur, versions, []).select("id_rec", "movedate", "article", "reporting_from")
 
 
@@ -169,7 +168,7 @@ FROM lines l JOIN articles a ON a.article = l.article AND l.movedate BETWEEN a.r
 def su_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard-unit volume factor (pgsufac1) of the valid version of every 2024 line."""
     t, cur = _lines_2024(spark, data_dir, "articles")
-    versions = broadcast_if_small(axes.validity_overlap(t.articles, YEAR_START, YEAR_END))
+    versions = axes.validity_overlap(t.articles, YEAR_START, YEAR_END)
     return axes.su_factor(cur, versions, volume_factor="pgsufac1").select(
         "id_rec", "movedate", "reporting_from", "su_factor_vol")
 

@@ -14,7 +14,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkpi.operators.joins import broadcast_if_small
 
 AXIS_COLS = ["id_axis", "position_number", "autolabel"]
 
@@ -89,7 +88,6 @@ def shop_axis(df: DataFrame, axis_shop: DataFrame, id_axis: int | None = None) -
     axis = position_select(axis_shop, id_axis).select(
         F.col("id_shop").alias("_sshop"), *[F.col(c).alias(f"{c}_shop") for c in AXIS_COLS]
     ).distinct()
-    axis = broadcast_if_small(axis)
     return df.join(axis, F.col("id_shop") == axis["_sshop"]).drop("_sshop")
 
 
@@ -136,6 +134,6 @@ def attribute_axis(households: DataFrame, attribute: str, id_axis: int) -> DataF
     values = households.select(attribute).where(F.col(attribute).isNotNull()).distinct()
     numbered = values.withColumn(
         "position_number", F.dense_rank().over(Window.orderBy(attribute)).cast("int"))
-    return households.join(broadcast_if_small(numbered), attribute).select(
+    return households.join(numbered, attribute).select(
         F.lit(id_axis).cast("int").alias("id_axis"), "position_number", F.col(attribute).alias("autolabel"),
         "hhkey", "dt_record")

@@ -84,7 +84,7 @@ AUDIT_SCHEMA = "id_flth bigint, flt_name string, households bigint, published_ho
 
 def build_filter(spark: SparkSession, households: DataFrame, namespace: str, label: str, condition: str | Column,
                  catalog_path: str, publish_root: str, allowed: list[str]) -> DataFrame:
-    """Size a condition, register it, publish its member snapshots and check both counts agree.
+    """Size a condition, stage and recount its members, then publish and register them.
 
     Returns one audit row.  An empty filter or a namespace outside ``allowed`` is rejected before
     anything is registered or published.
@@ -97,16 +97,15 @@ def build_filter(spark: SparkSession, households: DataFrame, namespace: str, lab
         return spark.createDataFrame([(None, name, 0, None, "rejected")], AUDIT_SCHEMA)
     catalog = read_catalog(spark, catalog_path)
     requests = spark.createDataFrame([(namespace, label)], "client_schema string, flt_label string")
-    _, new_rows, _ = upsert_catalog(catalog, requests, allowed)
-    new_rows.write.mode("append").parquet(catalog_path)
-    id_flth = read_catalog(spark, catalog_path).where(
-        (F.col("client_schema") == namespace) & (F.col("flt_name") == name)).agg(F.min("id_flth")).first()[0]
-    # members are staged and recounted first; the published table is only written once both
-    # counts agree, so a failed check never leaves a partial filter behind
+    resolved, new_rows, _ = upsert_catalog(catalog, requests, allowed)
+    id_flth = resolved.first()["id_flth"]
+    # members are staged and recounted first; publishing and registering follow only when both
+    # counts agree, so a failed check leaves catalog and published filters as they were
     staged = fresh_dir(spark, f"filter-{name}")
     hh_ops.publish_members(households, id_flth, condition).write.parquet(staged)
     published = spark.read.parquet(staged).agg(F.count_distinct("hhkey")).first()[0]
     status = "ok" if published == size and size > 0 else "rejected"
     if status == "ok":
         spark.read.parquet(staged).write.mode("overwrite").parquet(f"{publish_root}/{name}")
+        new_rows.write.mode("append").parquet(catalog_path)
     return spark.createDataFrame([(id_flth, name, size, published, status)], AUDIT_SCHEMA)

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkpi.operators.joins import broadcast_if_small
 
 HIDDEN = "hide only"
 
@@ -25,10 +24,10 @@ def position_name(group_name: Column, autolabel: Column) -> Column:
 
 def registry(axis_data: DataFrame) -> DataFrame:
     """The registry prepared for label joins: distinct rows, broadcast after a size check."""
-    return broadcast_if_small(axis_data.select(
+    return axis_data.select(
         F.col("id_axis").alias("_rid"), F.col("position_number").alias("_rpos"),
         "level", "hide_concat", F.col("value_group_name").alias("_rname"),
-    ).distinct())
+    ).distinct()
 
 
 def add_labels(df: DataFrame, axis_data: DataFrame, suffix: str = "", keep_hidden: bool = False,

@@ -43,7 +43,6 @@ from panelkpi.functions import nbd
 from panelkpi.functions.periods import PERIOD_KEY, Period, bounds
 from panelkpi.functions.ratios import derived_kpis
 from panelkpi.operators import axes, households, lines as lines_ops, weights as weights_ops
-from panelkpi.operators.joins import broadcast_if_small
 from panelkpi.sources.tables import PanelTables
 
 HH_AXIS = axes.suffixed("_hh")
@@ -182,8 +181,8 @@ class KpiPlan:
         factors = lines_ops.period_slice(self.t.movement_factors, self.lo, self.hi)
         df = lines_ops.panel_factors(df, factors, s.panel).withColumnRenamed("rwcompen", "c")
         if s.article_scope is not None:
-            scope = broadcast_if_small(s.article_scope.select(
-                F.col("article").alias("_sa"), F.col("reporting_from").alias("_sf"), F.col("to_date").alias("_st")))
+            scope = s.article_scope.select(
+                F.col("article").alias("_sa"), F.col("reporting_from").alias("_sf"), F.col("to_date").alias("_st"))
             df = df.join(scope, (F.col("article") == scope["_sa"]) & (F.col("movedate") >= scope["_sf"])
                          & (F.col("movedate") <= scope["_st"]), "left_semi")
         if s.standard_units:
@@ -193,7 +192,7 @@ class KpiPlan:
             df = axes.purchase_axis(df, axis, s.purchase_axis, list(s.positions) if s.positions else None,
                                     with_label=s.cell_labels)
         if s.article_axis is not None:
-            df = axes.article_axis(df, broadcast_if_small(self.t.axis_article), s.article_axis)
+            df = axes.article_axis(df, self.t.axis_article, s.article_axis)
         return df
 
     def _with_su_factor(self, df: DataFrame) -> DataFrame:
@@ -208,7 +207,7 @@ class KpiPlan:
         if s.su_volume_factor is None and s.su_pack_factor is None:
             return df.withColumn("su", F.lit(1.0))
         versions = axes.validity_overlap(self.t.articles, self.lo, self.hi)
-        with_f = axes.su_factor(df, broadcast_if_small(versions), s.su_volume_factor, s.su_pack_factor, "left")
+        with_f = axes.su_factor(df, versions, s.su_volume_factor, s.su_pack_factor, "left")
         keep = [c for c in df.columns]
         return with_f.groupBy(*keep).agg(F.sum("su_factor_vol").alias("su"))
 

@@ -76,7 +76,7 @@ def read_report_csv(spark: SparkSession, folder: str, metric_type: T.DataType =
     for header, paths in sorted(file_headers(spark, folder).items()):
         names = next(csv.reader([header]))
         schema = T.StructType([T.StructField(n, _report_type(n, metric_type)) for n in names])
-        part = spark.read.schema(schema).option("header", True).csv(sorted(paths))
+        part = spark.read.schema(schema).option("header", True).option("escape", '"').csv(sorted(paths))
         parts.append(part.withColumn("hh_filter", filter_tag(file_name())))
     if not parts:
         return spark.createDataFrame([], T.StructType(REPORT_KEYS.fields + [T.StructField("hh_filter", T.StringType())]))

@@ -62,16 +62,17 @@ def ingest_movements(spark: SparkSession, raw: DataFrame, clean_path: str, quara
 def clean_weights(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(clean, quarantine)`` of monthly weights.
 
-    Malformed: ``dt_start`` not a month's first day, ``dt_end`` not that month's last day, or a
-    negative weight.  Exact repeats collapse; distinct rows sharing ``(id_panel, hhkey, dt_start)``
+    Malformed: ``dt_start`` not a month's first day, ``dt_end`` not that month's last day, a
+    negative weight, or a null in any of these or in the key.  Exact repeats collapse; distinct rows sharing ``(id_panel, hhkey, dt_start)``
     conflict and every row of such a key is rejected.  Zero weights are kept.
     """
     key = ["id_panel", "hhkey", "dt_start"]
-    malformed = (
+    malformed = F.coalesce(
         (F.col("dt_start") != F.trunc("dt_start", "month"))
         | (F.col("dt_end") != F.last_day("dt_start"))
-        | (F.col("continuo") < 0)
-    )
+        | (F.col("continuo") < 0),
+        F.lit(True),
+    ) | F.col("id_panel").isNull() | F.col("hhkey").isNull()
     distinct = raw.distinct()
     conflicts = distinct.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
     bad_shape = _quarantine(distinct.where(malformed), "malformed month bounds or negative weight")

@@ -1,7 +1,7 @@
 """Where jobs put the files they write for themselves.
 
 On a cluster, intermediate and output folders must live on shared storage.  Jobs take them from
-the session's ``spark.checkpoint.dir``; a local session without one gets a private folder.
+the session's ``spark.checkpoint.dir``; only a local session may do without and gets a private folder.
 """
 
 from __future__ import annotations
@@ -20,8 +20,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="panelkpi-")
-        log.warning("spark.checkpoint.dir is unset; using %s (set it to shared storage on a cluster)", root)
+        log.warning("spark.checkpoint.dir is unset; using %s", root)
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
     return root.rstrip("/")

@@ -47,21 +47,16 @@ def scan(
     declared: T.StructType,
     columns: list[str] | None = None,
     fmt: str = "parquet",
-    on_mismatch: str = "raise",
 ) -> DataFrame:
     """Read a table with its declared schema and keep only ``columns``.
 
     The file schema is checked first (footer only).  On a mismatch the scan raises
-    :class:`SchemaMismatch`, or returns an empty frame with the declared columns when
-    ``on_mismatch="empty"``.
+    :class:`SchemaMismatch`.
     """
     columns = list(columns or declared.fieldNames())
     df = spark.read.format(fmt).load(path)
     problems = check_schema(df.schema, declared, columns)
-    wanted = T.StructType([declared[c] for c in columns if c in declared.fieldNames()])
     if problems:
-        if on_mismatch == "empty":
-            return spark.createDataFrame([], wanted)
         raise SchemaMismatch(f"{path}: " + "; ".join(problems))
     # the file's own schema matches the declaration on every requested column
     return df.select(*columns)
