@@ -111,13 +111,3 @@ def period_months(spark: SparkSession, periods: list[Period]) -> DataFrame:
 def bounds(periods: list[Period]) -> tuple[dt.date, dt.date]:
     """The smallest range covering every period, for literal date filters that reach the scan."""
     return min(p.start for p in periods), max(p.end for p in periods)
-
-
-def attach_periods(df: DataFrame, date_col: str, periods_by_month: DataFrame) -> DataFrame:
-    """Tag each row with every period whose ``[start, end)`` contains ``date_col``."""
-    d = F.col(date_col)
-    pm = periods_by_month.withColumnRenamed("month", "_pmonth")
-    return (
-        df.join(pm, (F.trunc(d, "month") == pm["_pmonth"]) & (d >= pm["start"]) & (d < pm["end"]))
-        .drop("_pmonth")
-    )

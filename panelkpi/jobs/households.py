@@ -339,11 +339,12 @@ WHERE h.community_size = 'Village'
 
 
 def filter_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the village filter as table 7 (create or replace) and read it back."""
+    """Publish the village filter, number 7, under its name (create or replace) and read it back."""
+    from panelkpi.functions.names import filter_name_py
     from panelkpi.sources.sinks import publish_table
 
     members = hh_ops.publish_members(_households(spark, data_dir), 7, VILLAGE)
-    return publish_table(spark, members, fresh_dir(spark, "filter_publish"))
+    return publish_table(spark, members, f"{fresh_dir(spark, 'filter_publish')}/{filter_name_py('Village')}")
 
 
 FILTER_PUBLISH_SQL = """

@@ -16,10 +16,6 @@ from panelkpi.sources.schemas import FILTER_CATALOG
 from panelkpi.sources.storage import checkpoint_root, fresh_dir
 
 
-class FilterRejected(ValueError):
-    """A filter request that must not be registered."""
-
-
 def dense_index(df: DataFrame, order: list[str], start: Column | int = 1, name: str = "idx") -> DataFrame:
     """Number rows ``start, start+1, ...`` in ``order`` without funnelling them into one task.
 
@@ -56,27 +52,28 @@ def upsert_catalog(catalog: DataFrame, requests: DataFrame, allowed: list[str]
 
     Returns ``(resolved, new_rows, rejected)``: one resolved row per allowed request
     ``(client_schema, flt_label, flt_name, id_flth)``; catalog rows to append for names not yet
-    registered, numbered after the largest id in ascending ``flt_name`` order; and requests from
-    namespaces outside ``allowed`` with a reason.
+    registered, numbered after the largest id in ascending ``flt_name`` order; and rejected requests
+    with a reason: a namespace outside ``allowed``, no label, or a label whose name already belongs to
+    another label. Of new labels that share a name the first in text order gets it.
     """
+    names = ["client_schema", "flt_name"]
     req = requests.select("client_schema", "flt_label").withColumn("flt_name", filter_name(F.col("flt_label")))
-    allowed_ns = F.col("client_schema").isin(list(allowed))
-    rejected = req.where(~allowed_ns | F.col("client_schema").isNull()).withColumn(
-        "reason", F.lit("namespace not allowed"))
-    ok = req.where(allowed_ns)
-    existing = catalog.select("client_schema", "flt_name", "id_flth").distinct()
-    fresh = (
-        ok.join(existing, ["client_schema", "flt_name"], "left_anti")
-        .groupBy("client_schema", "flt_name").agg(F.min("flt_label").alias("flt_label"))
-    )
+    reason = F.when(~F.coalesce(F.col("client_schema").isin(list(allowed)), F.lit(False)), "namespace not allowed") \
+        .when(F.col("flt_label").isNull(), "no label")
+    checked = req.withColumn("reason", reason)
+    ok = checked.where(F.col("reason").isNull()).drop("reason")
+    existing = catalog.groupBy(*names).agg(F.min(F.struct("id_flth", "flt_label")).alias("entry")) \
+        .select(*names, "entry.id_flth", F.col("entry.flt_label").alias("owner"))
+    fresh = ok.join(existing, names, "left_anti").groupBy(*names).agg(F.min("flt_label").alias("flt_label"))
     top = catalog.agg(F.max("id_flth")).first()[0] or 0
     numbered = dense_index(fresh, ["flt_name", "client_schema"], start=top + 1, name="id_flth")
-    new_rows = numbered.select(
-        "id_flth", "flt_label", "client_schema", "flt_name", F.lit(None).cast("string").alias("flt_path"),
-    )
-    ids = existing.unionByName(new_rows.select("client_schema", "flt_name", "id_flth"))
-    resolved = ok.join(ids, ["client_schema", "flt_name"]).select("client_schema", "flt_label", "flt_name", "id_flth")
-    return resolved, new_rows, rejected
+    new_rows = numbered.select("id_flth", "flt_label", *names, F.lit(None).cast("string").alias("flt_path"))
+    owners = existing.unionByName(new_rows.select(*names, "id_flth", F.col("flt_label").alias("owner")))
+    owned = ok.join(owners, names)
+    own = F.col("flt_label").eqNullSafe(F.col("owner"))
+    resolved = owned.where(own).select("client_schema", "flt_label", "flt_name", "id_flth")
+    taken = owned.where(~own).select(*req.columns, F.lit("name belongs to another label").alias("reason"))
+    return resolved, new_rows, checked.where(F.col("reason").isNotNull()).unionByName(taken)
 
 
 AUDIT_SCHEMA = "id_flth bigint, flt_name string, households bigint, published_households bigint, status string"
@@ -86,8 +83,9 @@ def build_filter(spark: SparkSession, households: DataFrame, namespace: str, lab
                  catalog_path: str, publish_root: str, allowed: list[str]) -> DataFrame:
     """Size a condition, stage and recount its members, then publish and register them.
 
-    Returns one audit row.  An empty filter or a namespace outside ``allowed`` is rejected before
-    anything is registered or published.
+    Returns one audit row.  An empty filter, a namespace outside ``allowed`` or a label whose name
+    belongs to another one is rejected before anything is registered or published. Members are
+    published under ``publish_root/namespace/name``.
     """
     name = filter_name_py(label)
     if namespace not in allowed:
@@ -98,7 +96,10 @@ def build_filter(spark: SparkSession, households: DataFrame, namespace: str, lab
     catalog = read_catalog(spark, catalog_path)
     requests = spark.createDataFrame([(namespace, label)], "client_schema string, flt_label string")
     resolved, new_rows, _ = upsert_catalog(catalog, requests, allowed)
-    id_flth = resolved.first()["id_flth"]
+    entry = resolved.first()
+    if entry is None:  # the name belongs to another label, whose filter stays as it is
+        return spark.createDataFrame([(None, name, size, None, "rejected")], AUDIT_SCHEMA)
+    id_flth = entry["id_flth"]
     # members are staged and recounted first; publishing and registering follow only when both
     # counts agree, so a failed check leaves catalog and published filters as they were
     staged = fresh_dir(spark, f"filter-{name}")
@@ -106,6 +107,6 @@ def build_filter(spark: SparkSession, households: DataFrame, namespace: str, lab
     published = spark.read.parquet(staged).agg(F.count_distinct("hhkey")).first()[0]
     status = "ok" if published == size and size > 0 else "rejected"
     if status == "ok":
-        spark.read.parquet(staged).write.mode("overwrite").parquet(f"{publish_root}/{name}")
+        spark.read.parquet(staged).write.mode("overwrite").parquet(f"{publish_root}/{namespace}/{name}")
         new_rows.write.mode("append").parquet(catalog_path)
     return spark.createDataFrame([(id_flth, name, size, published, status)], AUDIT_SCHEMA)

@@ -7,8 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkpi.sources.schemas import MOVEMENTS
-
 LINE_KEY = ["movedate", "id_rec"]
 TRIP_KEY = ["hhkey", "movedate", "id_shop"]
 
@@ -63,6 +61,3 @@ def panel_factors(lines: DataFrame, movement_factors: DataFrame, panel: int) ->
 def column_max(df: DataFrame, column: str, alias: str | None = None) -> DataFrame:
     """One row: the maximum of ``column`` (nulls ignored)."""
     return df.agg(F.max(column).alias(alias or f"max_{column}"))
-
-
-MOVEMENT_COLUMNS = MOVEMENTS.fieldNames()

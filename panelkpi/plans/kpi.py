@@ -550,7 +550,3 @@ class KpiPlan:
     def report(self) -> DataFrame:
         """Cells with derived KPIs."""
         return derived_kpis(self.cells)
-
-
-def period_of_year(year: int) -> Period:
-    return Period(dt.date(year, 12, 1), 12)

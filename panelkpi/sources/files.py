@@ -24,8 +24,9 @@ REPORT_KEYS = T.StructType([
 
 def read_household_lists(spark: SparkSession, folder: str) -> DataFrame:
     """One-column CSV lists: one row per data line (header dropped, repeats kept) as ``HH``, and
-    ``file``, the file name with its extension."""
-    df = spark.read.schema(HOUSEHOLD_LIST).option("header", True).csv(folder)
+    ``file``, the file name with its extension. Lists in subfolders count too, so a long list may
+    come as several files of one name."""
+    df = spark.read.schema(HOUSEHOLD_LIST).options(header=True, escape='"', recursiveFileLookup=True).csv(folder)
     return df.select("HH", file_name().alias("file"))
 
 
@@ -53,7 +54,7 @@ def file_headers(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     The header is the first line of the split that starts each file; only one row per file
     reaches the driver.
     """
-    lines = spark.read.text(folder).select(
+    lines = spark.read.option("recursiveFileLookup", True).text(folder).select(
         "value", F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("_i"),
     )
@@ -71,6 +72,7 @@ def read_report_csv(spark: SparkSession, folder: str, metric_type: T.DataType =
     Files are grouped by header and each group is read with a schema built from its header (key
     columns keep their declared types, every other column is a metric); the groups are appended
     by name, so a column missing from some files is null there.  Rows are tagged ``hh_filter``.
+    Files in subfolders count too, and ``folder`` may be a pattern.
     """
     parts = []
     for header, paths in sorted(file_headers(spark, folder).items()):
@@ -84,10 +86,3 @@ def read_report_csv(spark: SparkSession, folder: str, metric_type: T.DataType =
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
     return out
-
-
-def read_reports(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
-    """Read a folder of self-describing report files (Parquet) with merged schemas, tagged with
-    ``hh_filter``; columns missing from a file are null."""
-    df = spark.read.format(fmt).option("mergeSchema", True).load(folder)
-    return df.withColumn("hh_filter", filter_tag(file_name()))

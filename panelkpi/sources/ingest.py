@@ -4,21 +4,24 @@ Every loader validates rows, sends unusable ones to a quarantine table with a re
 the clean table partitioned by month with dynamic partition overwrite: a rerun or a restart
 rewrites the same partitions with the same rows, so keys never repeat.
 
-Merges never read and overwrite the same files in one job: the merged partitions are first
-checkpointed to the session's checkpoint folder (shared storage on a cluster), which also cuts
-the lineage so a lost executor does not replay the whole merge.
+Merges never read and overwrite the same files in one job. The merged months are first written to a
+journal folder beside the table and only then replace the old ones. If a run stops in between, the next
+merge repeats the replacement from the journal before it does anything else.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkpi.operators.lines import LINE_KEY, current_lines
+from panelkpi.operators.lines import LINE_KEY, current_lines, period_slice
 from panelkpi.sources import schemas
 from panelkpi.sources.sinks import write_partitions
-from panelkpi.sources.storage import checkpoint_root
+from panelkpi.sources.storage import checkpoint_root, file_system
 
 MONTH = "month"
 REQUIRED_LINE_VALUES = ["article", "valuetot", "volumeto", "number"]
@@ -122,6 +125,32 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _replace_months(spark: SparkSession, target_path: str, staged: str) -> None:
+    merged = spark.read.parquet(staged).select(*schemas.MOVEMENTS.fieldNames(), MONTH)
+    write_partitions(merged, target_path, [MONTH], cluster_by=["movedate", "id_rec"])
+
+
+def _journal(target_path: str) -> str:
+    return f"{target_path.rstrip('/')}_merges"
+
+
+def finish_merge(spark: SparkSession, target_path: str) -> None:
+    """Complete a merge that stopped after its rows were staged; does nothing if there is none.
+
+    A staged folder is whole once it has Spark's ``_SUCCESS`` file. Repeating a replacement is
+    harmless, and it is marked by a ``.done`` file so that it happens once.
+    """
+    fs, journal = file_system(spark, _journal(target_path))
+    if not fs.exists(journal):
+        return
+    names = {entry.getPath().getName() for entry in fs.listStatus(journal)}
+    for name in sorted(n for n in names if not n.endswith(".done") and f"{n}.done" not in names):
+        staged = f"{_journal(target_path)}/{name}"
+        if fs.exists(file_system(spark, f"{staged}/_SUCCESS")[1]):
+            _replace_months(spark, target_path, staged)
+            fs.create(file_system(spark, f"{staged}.done")[1]).close()
+
+
 def merge_latest_lines(spark: SparkSession, target_path: str, batch: DataFrame) -> DataFrame:
     """Merge a delivery into the month-partitioned clean line table at ``target_path``, in place.
 
@@ -131,15 +160,16 @@ def merge_latest_lines(spark: SparkSession, target_path: str, batch: DataFrame)
     change ``insert`` or ``update``; replaying a delivery changes nothing.
     """
     checkpoint_root(spark)
+    finish_merge(spark, target_path)
     cols = schemas.MOVEMENTS.fieldNames()
     new = current_lines(batch.select(*cols)).withColumn(MONTH, F.trunc("movedate", "month"))
     new = new.checkpoint(eager=True)
-    touched = new.select(MONTH).distinct()
+    months = [r[MONTH] for r in new.select(MONTH).distinct().collect()]  # literals prune the table's partitions
     old = read_lines(spark, target_path)
     if old is None:
         merged = new.withColumn("change", F.lit("insert"))
     else:
-        prev = old.join(F.broadcast(touched), MONTH, "left_semi").select(*cols, MONTH)
+        prev = old.where(F.col(MONTH).isin(months)).select(*cols, MONTH)
         both = prev.withColumn("_new", F.lit(0)).unionByName(new.withColumn("_new", F.lit(1)))
         best = both.groupBy(*LINE_KEY).agg(
             F.max(F.struct("loaded_at", (-F.col("_new")).alias("_old_first"),
@@ -151,9 +181,13 @@ def merge_latest_lines(spark: SparkSession, target_path: str, batch: DataFrame)
             "change",
             F.when(F.col("_had") == 0, "insert").when(F.col("_new") == 1, "update").otherwise("unchanged"),
         ).drop("_old_first", "_new", "_had")
-    merged = merged.checkpoint(eager=True)
-    write_partitions(merged.select(*cols, MONTH), target_path, [MONTH], cluster_by=["movedate", "id_rec"])
-    return merged.where(F.col("change") != "unchanged").select(*LINE_KEY, "change")
+    staged = f"{_journal(target_path)}/{uuid.uuid4().hex}"
+    merged.write.parquet(staged)
+    changes = spark.read.parquet(staged).where(F.col("change") != "unchanged").select(*LINE_KEY, "change").checkpoint(eager=True)
+    _replace_months(spark, target_path, staged)
+    fs, own = file_system(spark, staged)
+    fs.delete(own, True)
+    return changes
 
 
 def monthly_totals(lines: DataFrame) -> DataFrame:
@@ -174,7 +208,10 @@ def refresh_monthly_totals(spark: SparkSession, movements: DataFrame, totals_pat
     """Recompute the monthly totals at ``totals_path`` for the months touched by loads since
     ``since`` only, overwriting just those month partitions.  Returns the touched months."""
     touched = touched_months(movements, since).checkpoint(eager=True)
-    rows = movements.where(F.col("movedate").isNotNull()).join(
-        F.broadcast(touched), F.trunc("movedate", "month") == touched[MONTH], "left_semi")
+    months = [r[MONTH] for r in touched.collect()]
+    if not months:
+        return touched
+    after_last = (max(months) + dt.timedelta(days=31)).replace(day=1)  # the date range reaches the scan
+    rows = period_slice(movements, min(months), after_last).where(F.trunc("movedate", "month").isin(months))
     write_partitions(monthly_totals(current_lines(rows)), totals_path, [MONTH], cluster_by=[MONTH])
     return touched

@@ -128,14 +128,6 @@ FILTER_CATALOG = T.StructType([
     T.StructField("flt_path", T.StringType()),
 ])
 
-# Metric columns of a saved KPI report file.
-REPORT_METRICS = [
-    "value", "volume_gl", "volume_pack", "trips_raw", "trips", "buyers", "buyers_raw",
-    "population", "penetration", "frequency", "spend_per_buyer", "spend_per_trip",
-    "volume_per_buyer_g", "volume_per_buyer_pack", "volume_per_trip_g", "volume_per_trip_pack",
-    "avg_price_g", "avg_price_pack", "avg_pack_size",
-]
-
 TABLES: dict[str, T.StructType] = {
     "movements": MOVEMENTS,
     "movement_factors": MOVEMENT_FACTORS,

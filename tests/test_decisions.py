@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelkpi.functions.periods import PERIOD_KEY, Period, periods_frame
@@ -12,6 +13,7 @@ from panelkpi.operators import labels, reports
 from panelkpi.operators.catalog import build_filter, read_catalog, upsert_catalog
 from panelkpi.plans.kpi import KpiPlan, KpiSpec
 from panelkpi.sources import files, ingest, schemas
+from panelkpi.sources.sinks import publish_table
 from panelkpi.sources.storage import fresh_dir
 from panelkpi.streaming.movements import start_line_stream
 from panelkpi.testing import compare
@@ -62,6 +64,25 @@ def test_merge_replay_changes_nothing(spark):
     assert compare(spark.read.parquet(root).toPandas(), before) is None
 
 
+def test_merge_stopped_halfway_is_finished_by_the_next(spark, monkeypatch):
+    root = fresh_dir(spark, "test_stopped")
+    rows = feed(spark).where(F.col("movedate").isNotNull())
+    ingest.merge_latest_lines(spark, root, rows.where("id_rec != 2"))
+    write = ingest.write_partitions
+
+    def stop_halfway(df, path, *args, **kwargs):
+        write(df.where("id_rec = 2"), path, *args, **kwargs)  # the month's other lines are gone
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(ingest, "write_partitions", stop_halfway)
+    with pytest.raises(RuntimeError):
+        ingest.merge_latest_lines(spark, root, rows.where("id_rec = 2"))
+    monkeypatch.setattr(ingest, "write_partitions", write)
+    assert sorted(r["id_rec"] for r in spark.read.parquet(root).collect()) == [2, 5]
+    assert ingest.merge_latest_lines(spark, root, rows.where("id_rec = 2")).count() == 0
+    assert sorted(r["id_rec"] for r in spark.read.parquet(root).collect()) == [1, 2, 4, 5]
+
+
 def test_stream_restart_gives_latest_rows(spark):
     root = fresh_dir(spark, "test_stream")
     data = feed(spark)
@@ -96,8 +117,9 @@ def test_catalog_ids_collisions_and_rejections(spark):
                                 "client_schema string, flt_label string")
     resolved, new_rows, rejected = upsert_catalog(catalog, req, ["a"])
     ids = {(r["flt_label"]): r["id_flth"] for r in resolved.collect()}
-    assert ids == {"Old": 1, "Beta": 2, "Zed  one": 3, "zed-one": 3}
-    assert new_rows.count() == 2 and [r["client_schema"] for r in rejected.collect()] == ["z"]
+    assert ids == {"Old": 1, "Beta": 2, "Zed  one": 3}
+    assert new_rows.count() == 2
+    assert {(r["client_schema"], r["flt_label"]) for r in rejected.collect()} == {("z", "Beta"), ("a", "zed-one")}
 
 
 def test_build_filter_rejects_before_writing(spark):
@@ -109,6 +131,16 @@ def test_build_filter_rejects_before_writing(spark):
     ok = build_filter(spark, hh, "a", "Village homes", "community_size = 'Village'", f"{root}/cat", f"{root}/pub", ["a"])
     r = ok.first()
     assert (r["status"], r["id_flth"], r["households"], r["published_households"]) == ("ok", 1, 2, 2)
+    # a label that would get the same name cannot replace the first one's members
+    other = build_filter(spark, hh, "a", "Village-homes", "hhkey > 0", f"{root}/cat", f"{root}/pub", ["a"])
+    assert other.first()["status"] == "rejected"
+    assert spark.read.parquet(f"{root}/pub/a/flth_village_homes").select("hhkey").distinct().count() == 2
+
+
+def test_publishing_again_replaces(spark):
+    path = f"{fresh_dir(spark, 'test_publish')}/flth_some"
+    publish_table(spark, spark.range(5), path)
+    assert publish_table(spark, spark.range(3), path).count() == 3
 
 
 def test_report_folder_with_differing_headers(spark):
