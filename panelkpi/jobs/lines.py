@@ -103,7 +103,7 @@ FROM panels, me, du
 
 def trip_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips (household, day, shop) over current lines, with their line counts."""
-    return lines.trip_key(lines.current_lines(tables(spark, data_dir, "movements").movements))
+    return lines.trip_key(lines.current_lines(tables(spark, data_dir, "movements").movements, columns=["hhkey", "id_shop"]))
 
 
 TRIP_KEY_SQL = "WITH " + CURRENT_LINES_SQL + """
@@ -147,14 +147,15 @@ WHERE imputati IN (0, 1)
 """
 
 
-def _lines_2024(spark: SparkSession, data_dir: str, *more: str):
-    t = tables(spark, data_dir, "movements", *more)
-    return t, lines.current_lines(t.movements, YEAR_START, YEAR_END)
+def _lines_2024(spark: SparkSession, data_dir: str, table: str, *columns: str):
+    """The tables and the current lines of 2024 with the line key and ``columns``."""
+    t = tables(spark, data_dir, "movements", table)
+    return t, lines.current_lines(t.movements, YEAR_START, YEAR_END, list(columns))
 
 
 def article_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """2024 lines matched to the article versions valid on the purchase date."""
-    t, cur = _lines_2024(spark, data_dir, "articles")
+    t, cur = _lines_2024(spark, data_dir, "articles", "article")
     versions = axes.validity_overlap(t.articles, YEAR_START, YEAR_END)
     return axes.article_versions(cur, versions, []).select("id_rec", "movedate", "article", "reporting_from")
 
@@ -167,7 +168,7 @@ FROM lines l JOIN articles a ON a.article = l.article AND l.movedate BETWEEN a.r
 
 def su_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard-unit volume factor (pgsufac1) of the valid version of every 2024 line."""
-    t, cur = _lines_2024(spark, data_dir, "articles")
+    t, cur = _lines_2024(spark, data_dir, "articles", "article")
     versions = axes.validity_overlap(t.articles, YEAR_START, YEAR_END)
     return axes.su_factor(cur, versions, volume_factor="pgsufac1").select(
         "id_rec", "movedate", "reporting_from", "su_factor_vol")
@@ -182,7 +183,7 @@ FROM lines l LEFT JOIN articles a ON a.article = l.article AND l.movedate BETWEE
 
 def purchase_axis(spark: SparkSession, data_dir: str) -> DataFrame:
     """2024 lines attached to every purchase-axis position they sit in."""
-    t, cur = _lines_2024(spark, data_dir, "axis_purchase")
+    t, cur = _lines_2024(spark, data_dir, "axis_purchase", "hhkey", "valuetot")
     ax = lines.period_slice(t.axis_purchase, YEAR_START, YEAR_END)
     return axes.purchase_axis(cur, ax).select(
         "id_axis", "position_number", "autolabel", "id_rec", "movedate", "hhkey", "valuetot")
@@ -209,7 +210,7 @@ FROM lines l LEFT JOIN (SELECT * FROM movement_factors WHERE id_panel = 1) f
 
 def monthly_weight_attach(spark: SparkSession, data_dir: str) -> DataFrame:
     """2024 lines with the household's monthly weight valid on the purchase date."""
-    t, cur = _lines_2024(spark, data_dir, "monthly_weights")
+    t, cur = _lines_2024(spark, data_dir, "monthly_weights", "hhkey")
     w = weights.panel_weights(t.monthly_weights, PANEL)
     return weights.attach_monthly_weight(cur, w).select("id_rec", "movedate", "hhkey", "fullmasw", "rwbasis")
 
@@ -222,7 +223,7 @@ FROM lines l JOIN mw w ON w.hhkey = l.hhkey AND l.movedate BETWEEN w.dt_start AN
 
 def wave_weight_attach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted 2024 lines with their household's wave weight and stratum."""
-    t, cur = _lines_2024(spark, data_dir, "monthly_weights")
+    t, cur = _lines_2024(spark, data_dir, "monthly_weights", "hhkey")
     w = weights.panel_weights(t.monthly_weights, PANEL)
     wl = weights.attach_monthly_weight(cur, w)
     hh = drop_period(weights.household_periods(spark, w, [PERIOD_2024]))
@@ -237,7 +238,7 @@ FROM wl JOIN hh ON hh.hhkey = wl.hhkey
 
 def shop_axis(spark: SparkSession, data_dir: str) -> DataFrame:
     """2024 lines attached to their chain positions (axis 21)."""
-    t, cur = _lines_2024(spark, data_dir, "axis_shop")
+    t, cur = _lines_2024(spark, data_dir, "axis_shop", "id_shop")
     return axes.shop_axis(cur, t.axis_shop, CHAIN_AXIS).select(
         "id_rec", "movedate", "id_axis_shop", "position_number_shop", "autolabel_shop")
 

@@ -436,7 +436,7 @@ def approx_wave_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     be unioned later into any longer range without touching the lines again.
     """
     t = tables(spark, data_dir, "movements", "axis_purchase")
-    cur = lines.current_lines(t.movements, YEAR_START, YEAR_END)
+    cur = lines.current_lines(t.movements, YEAR_START, YEAR_END, ["hhkey"])
     ax = lines.period_slice(t.axis_purchase, YEAR_START, YEAR_END).where(F.col("id_axis") == SEGMENT_AXIS)
     cells = cur.select("movedate", "id_rec", "hhkey").join(
         ax.select("movedate", "id_rec", "position_number").distinct(), ["movedate", "id_rec"])

@@ -19,6 +19,7 @@ from panelkpi.plans.kpi import KpiPlan, KpiSpec
 from panelkpi.plans.batch import write_missing
 from panelkpi.sources.sinks import read_partitioned
 from panelkpi.sources.storage import fresh_dir
+from panelkpi.sources.tables import PanelTables
 
 VILLAGE = "community_size = 'Village'"
 CHANNEL_AXIS = 22
@@ -56,18 +57,33 @@ def axis_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled(report, t.axis_data, ["", "_shop"])
 
 
-def scope_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def scope_kpi_report(spark: SparkSession, data_dir: str, shop_axis: int | None = CHAIN_AXIS) -> DataFrame:
     """Baby purees (imputation codes 0 and 1) by chain, unflagged lines, village households refitted
-    at their January snapshot, 2024, with derived KPIs."""
+    at their January snapshot, 2024, with derived KPIs. One row in total without a ``shop_axis``."""
     t = tables(spark, data_dir, "movements", "movement_factors", "monthly_weights", "articles", "product_groups",
                "axis_shop", "households", "panels")
     scope = scope_versions(t.articles, t.product_groups, [0, 1], "Baby purees")
     members = hh_ops.publish_members(t.households, 0, VILLAGE)
-    spec = KpiSpec(panel=PANEL, shop_axis=CHAIN_AXIS, filter_members=members, filter_mode="restrict",
+    spec = KpiSpec(panel=PANEL, shop_axis=shop_axis, filter_members=members, filter_mode="restrict",
                    snapshot_grain="year", unflagged_only=True, article_scope=scope)
     return derived_kpis(KpiPlan(spark, t, [PERIOD_2024], spec).cells, WITHOUT_SU)
 
 
+def scope_kpi_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product scope of ``scope_kpi_report`` over all shops: one row."""
+    return scope_kpi_report(spark, data_dir, shop_axis=None)
+
+
+def article_axis_report(spark: SparkSession, t: PanelTables, article_axis: int, positions: tuple[int, ...] | None = None
+                        ) -> DataFrame:
+    """Article positions within product segments (``positions``, or all), 2024, with derived KPIs.
+
+    An article counts at the position its version had on the day of purchase.
+    """
+    spec = KpiSpec(panel=PANEL, purchase_axis=SEGMENT_AXIS, positions=positions, article_axis=article_axis)
+    return labelled(derived_kpis(KpiPlan(spark, t, [PERIOD_2024], spec).cells, WITHOUT_SU), t.axis_data, [""])
+
+
 def batch_periods() -> list[Period]:
     """The batch: 12-month periods ending each quarter from March 2021 to September 2024."""
     return reporting_periods(month_ends(dt.date(2021, 3, 1), dt.date(2024, 9, 1)), [12])

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -93,20 +93,38 @@ def shop_axis(df: DataFrame, axis_shop: DataFrame, id_axis: int | None = None) -
 
 def su_factor(lines: DataFrame, articles: DataFrame, volume_factor: str | None = None,
               pack_factor: str | None = None, how: str = "left") -> DataFrame:
-    """Attach ``su_factor_vol`` from the article version valid on the purchase date.
+    """Attach ``su_factor_vol`` and ``su_factor_pack`` from the article version valid on the purchase date.
 
     The factor follows the chosen options: with a volume factor it is ``1000 * factor`` (1000 when
     the factor is null), with only a pack factor it is 1000, and with neither it is 1.  A line with
-    no valid version keeps one row with null ``reporting_from`` and null factor (``how="left"``).
+    no valid version keeps one row with null ``reporting_from`` and null factors (``how="left"``).
+    The pack factor is the chosen column, or 1 where that is null or none is chosen.
     """
+    packs = F.lit(1.0) if pack_factor is None else F.coalesce(F.col(pack_factor), F.lit(1.0))
+    versions = articles.select("article", "reporting_from", "to_date", packs.alias("su_factor_pack"),
+                               unit_factor(volume_factor, pack_factor).alias("su_factor_vol"))
+    return article_versions(lines, versions, ["su_factor_vol", "su_factor_pack"], how)
+
+
+def unit_factor(volume_factor: str | None, pack_factor: str | None) -> Column:
+    """The volume factor of an article version; see :func:`su_factor`."""
     if volume_factor is not None:
-        factor = F.coalesce(F.col(volume_factor), F.lit(1.0)) * F.lit(1000.0)
-    elif pack_factor is not None:
-        factor = F.lit(1000.0)
-    else:
-        factor = F.lit(1.0)
-    versions = articles.select("article", "reporting_from", "to_date", factor.alias("su_factor_vol"))
-    return article_versions(lines, versions, ["su_factor_vol"], how)
+        return F.coalesce(F.col(volume_factor), F.lit(1.0)) * F.lit(1000.0)
+    return F.lit(1.0 if pack_factor is None else 1000.0)
+
+
+def summed_unit_factors(articles: DataFrame, volume_factor: str | None = None, pack_factor: str | None = None) -> DataFrame:
+    """``(article, reporting_from, to_date, su_factor_vol)`` in ranges that never overlap.
+
+    Where versions of an article overlap, the range they share carries the sum of their factors.
+    """
+    versions = articles.select("article", "reporting_from", "to_date", unit_factor(volume_factor, pack_factor).alias("_f"))
+    changes = versions.select(
+        F.col("article").alias("_a"), F.explode(F.array("reporting_from", F.date_add("to_date", 1))).alias("_day")).distinct()
+    spans = changes.withColumn("_next", F.lead("_day").over(Window.partitionBy("_a").orderBy("_day")))
+    valid = (F.col("_a") == F.col("article")) & (F.col("reporting_from") <= F.col("_day")) & (F.col("to_date") >= F.col("_day"))
+    return spans.join(versions, valid).groupBy("article", "_day", "_next").agg(F.sum("_f").alias("su_factor_vol")).select(
+        "article", F.col("_day").alias("reporting_from"), F.date_sub("_next", 1).alias("to_date"), "su_factor_vol")
 
 
 def household_positions(hh_periods: DataFrame, axis_household: DataFrame, id_axis: int | None = None,

@@ -25,18 +25,22 @@ def period_slice(df: DataFrame, start: dt.date | None, end: dt.date | None, date
     return df.where(cond)
 
 
-def current_lines(movements: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+def current_lines(movements: DataFrame, start: dt.date | None = None, end: dt.date | None = None,
+                  columns: list[str] | None = None) -> DataFrame:
     """The latest-loaded row of every line ``(movedate, id_rec)``; rows with null date are dropped.
 
-    One hash-partitioned aggregation: copies collapse map-side before the shuffle, and the output
-    stays partitioned by the line key, so later joins on that key add no exchange.  Ties on
-    ``loaded_at`` are exact copies in the feed; the struct ordering still makes the choice deterministic.
+    ``columns`` names what a report needs beside the line key, so the scan reads nothing else.  One
+    aggregation on the line key: copies collapse before the shuffle, and the output stays
+    partitioned by that key, so later joins on it add no exchange.  Columns of fixed width (all but
+    ``recordau``) are hashed, not sorted.  Rows of one line with equal ``loaded_at`` are taken to be
+    copies; a null ``loaded_at`` counts as the oldest.
     """
-    rest = [c for c in movements.columns if c not in LINE_KEY and c != "loaded_at"]
-    src = period_slice(movements, start, end)
-    latest = src.groupBy(*LINE_KEY).agg(F.max(F.struct("loaded_at", *rest)).alias("_latest"))
-    order = [c for c in movements.columns]
-    return latest.select(*LINE_KEY, "_latest.*").select(*order)
+    columns = [c for c in movements.columns if columns is None or c in columns or c in LINE_KEY]
+    age = F.coalesce("loaded_at", F.timestamp_seconds(F.lit(-62135596800)))
+    latest = period_slice(movements, start, end).groupBy(*LINE_KEY).agg(
+        F.max("loaded_at").alias("loaded_at"),
+        *[F.max_by(c, age).alias(c) for c in columns if c not in LINE_KEY and c != "loaded_at"])
+    return latest.select(*columns)
 
 
 def unflagged_records(movements: DataFrame) -> DataFrame:

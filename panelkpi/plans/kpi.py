@@ -40,9 +40,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkpi.functions import nbd
-from panelkpi.functions.periods import PERIOD_KEY, Period, bounds
+from panelkpi.functions.periods import PERIOD_KEY, Period, bounds, periods_column
 from panelkpi.functions.ratios import derived_kpis
 from panelkpi.operators import axes, households, lines as lines_ops, weights as weights_ops
+from panelkpi.operators.labels import visible_positions
 from panelkpi.sources.tables import PanelTables
 
 HH_AXIS = axes.suffixed("_hh")
@@ -68,7 +69,8 @@ class KpiSpec:
       at their snapshot (``snapshot_grain`` "month": last weighted month, "year": 1 January of it).
     * ``filter_members``: published filter rows ``(hhkey, dt_year)``.  ``filter_mode`` "flag"
       keeps the whole panel for the model and reports the filter as a group (or, with a household
-      axis, restricts the axis to members); "restrict" drops non-members first and refits.
+      axis, restricts the axis to members: its null group then holds all non-members beside the
+      members without a position); "restrict" drops non-members first and refits.
     * ``su_volume_factor`` / ``su_pack_factor``: article columns for standard units
       (``volume_su``); ``standard_units`` turns the measure on.
     * ``repeat_rate``: add the continuous-sample repeat rate.
@@ -80,7 +82,7 @@ class KpiSpec:
       (by day and shop) for the household-keyed joins, with the household tables replicated per
       bucket and the buyer totals summed in two steps.  Use it when one household key may hold
       a large share of all lines (for example a catch-all key for unidentified buyers).
-    * ``show_empty_positions``: list every visible purchase-axis position of the registry
+    * ``show_empty_positions``: list every visible position of the report's axes in the registry
       (``tables.axis_data``), with zero measures where no purchase fell.
     """
 
@@ -198,18 +200,16 @@ class KpiPlan:
     def _with_su_factor(self, df: DataFrame) -> DataFrame:
         """Sum of the unit factors of the article versions valid on the date, per line (null if none).
 
-        With no factor chosen the factor is the constant 1 and no article is looked up.
-
-        Articles are a dimension table: broadcast, so lines keep their line-key partitioning and
-        the per-line sum needs no exchange.
+        With no factor chosen the factor is the constant 1 and no article is looked up.  Overlaps are
+        resolved among the articles, so a line meets at most one row and is never regrouped.
         """
         s = self.spec
         if s.su_volume_factor is None and s.su_pack_factor is None:
             return df.withColumn("su", F.lit(1.0))
         versions = axes.validity_overlap(self.t.articles, self.lo, self.hi)
-        with_f = axes.su_factor(df, versions, s.su_volume_factor, s.su_pack_factor, "left")
-        keep = [c for c in df.columns]
-        return with_f.groupBy(*keep).agg(F.sum("su_factor_vol").alias("su"))
+        factors = axes.summed_unit_factors(versions, s.su_volume_factor, s.su_pack_factor)
+        found = axes.article_versions(df, factors, ["su_factor_vol"], "left")
+        return found.drop("reporting_from").withColumnRenamed("su_factor_vol", "su")
 
     # -- stage 2: trips ------------------------------------------------------------------------
     @cached_property
@@ -505,26 +505,41 @@ class KpiPlan:
             pop = self.group_population.select(*[F.col(k).alias(f"_g_{k}") for k in PERIOD_KEY + groups],
                                                "population")
             out = null_safe_join(out, pop, PERIOD_KEY + groups, "_g_")
-        if self.spec.show_empty_positions and self.spec.purchase_axis is not None:
+        if self.spec.show_empty_positions and (self.cell_cols or self.spec.household_axis is not None):
             out = self._with_empty_positions(out)
         return out
 
     def _with_empty_positions(self, cells: DataFrame) -> DataFrame:
-        """Add one row per period and visible purchase-axis position that no purchase reached,
-        with zero measures and null other keys (one row per absent position, no cross product).
+        """Add one row per period and visible position, of any axis of the report, that no purchase
+        reached: zero measures and null keys on the other axes (no cross product of axes).
 
-        Visible positions come from the registry; periods are parameters, exploded onto them.
+        Household positions keep their population.  Visible positions come from the registry;
+        periods are parameters, exploded onto them.
         """
-        from panelkpi.functions.periods import periods_column
-        from panelkpi.operators.labels import visible_positions
-
-        key = PERIOD_KEY + ["id_axis", "position_number"]
-        shown = visible_positions(self.t.axis_data, self.spec.purchase_axis).select("id_axis", "position_number")
+        s = self.spec
+        used_axes = {sfx: i for sfx, i in (("", s.purchase_axis), ("_art", s.article_axis), ("_shop", s.shop_axis),
+                                           ("_hh", s.household_axis)) if i is not None}
+        key = PERIOD_KEY + ["_axis", "position_number"]
+        shown = None
+        for sfx, id_axis in used_axes.items():
+            part = visible_positions(self.t.axis_data, id_axis)
+            if sfx == "" and s.positions:
+                part = part.where(F.col("position_number").isin(list(s.positions)))
+            part = part.select(F.lit(sfx).alias("_axis"), "id_axis", "position_number").distinct()
+            shown = part if shown is None else shown.unionByName(part)
         shown = shown.withColumn("_p", F.explode(periods_column(self.periods))).select(
-            "_p.month_end", "_p.duration", "id_axis", "position_number")
-        absent = shown.join(cells.select(*key).distinct(), key, "left_anti")
-        zero = [c for c in cells.columns if c in ZERO_FILLED]
-        filler = absent.select(*key, *[F.lit(0).cast(cells.schema[c].dataType).alias(c) for c in zero])
+            "_p.month_end", "_p.duration", "_axis", "id_axis", "position_number")
+        reached = F.array(*[F.struct(F.lit(sfx).alias("_axis"), F.col(f"position_number{sfx}").alias("position_number"))
+                            for sfx in used_axes])
+        absent = shown.join(cells.select(*PERIOD_KEY, F.inline(reached)).distinct(), key, "left_anti")
+        places = [F.when(F.col("_axis") == sfx, F.col(c)).alias(f"{c}{sfx}")
+                  for sfx in used_axes for c in ("id_axis", "position_number")]
+        zero = [F.lit(0).cast(cells.schema[c].dataType).alias(c) for c in cells.columns if c in ZERO_FILLED]
+        filler = absent.select(*PERIOD_KEY, *places, *zero)
+        if s.household_axis is not None:
+            pop = self.group_population.groupBy(*PERIOD_KEY, "position_number_hh").agg(F.sum("population").alias("_pop"))
+            filler = filler.join(pop, PERIOD_KEY + ["position_number_hh"], "left").withColumn(
+                "population", F.coalesce("_pop", "population")).drop("_pop")
         return cells.unionByName(filler, allowMissingColumns=True)
 
     @cached_property

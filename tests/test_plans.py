@@ -21,8 +21,9 @@ def test_multi_period_plan_has_no_python_and_no_cartesian(spark, small_dir):
 
 
 def test_scan_reads_only_needed_columns(spark, small_dir):
-    text = plan_text(measures.volumetrics(spark, small_dir))
+    text = plan_text(measures.approx_wave_buyers(spark, small_dir))
     scans = [line for line in text.splitlines() if "FileScan parquet" in line and "movements.parquet" in line]
-    assert scans
+    assert scans and "SortAggregate" not in text
     for line in scans:
-        assert "description" not in line and "rwbalanc" not in line
+        columns = line.split("ReadSchema: struct<")[1].split(">")[0]
+        assert {c.split(":")[0] for c in columns.split(",")} == {"id_rec", "movedate", "hhkey", "loaded_at"}

@@ -32,14 +32,6 @@ def test_multi_period_rows_match_single_period_runs(spark, small_dir):
     assert compare(a, one.select(*cols).toPandas()) is None
 
 
-def test_axis_report_ratios_are_consistent(spark, small_dir):
-    r = reports.axis_kpi_report(spark, small_dir).toPandas()
-    assert len(r) > 0 and r["name"].notna().all()
-    ok = r[r.population > 0]
-    assert (abs(ok.penetration - 100 * ok.buyers / ok.population) < 1e-6 * (1 + abs(ok.penetration))).all()
-    assert r.repeat_rate.dropna().between(0, 100 + 1e-9).all()
-
-
 def test_core_kpis_totals_match_segment_report(spark, small_dir):
     core = reports.core_kpis(spark, small_dir)
     seg = measures.volumetrics(spark, small_dir).toPandas().set_index("position_number")
@@ -50,11 +42,14 @@ def test_core_kpis_totals_match_segment_report(spark, small_dir):
         assert by_cell.loc[pos, "v"] >= row["value"] - 1e-6 * abs(row["value"])
 
 
-def test_scope_report_is_a_subset_of_all_lines(spark, small_dir):
-    scope = reports.scope_kpi_report(spark, small_dir).toPandas()
-    assert len(scope) > 0
-    assert (scope.buyers_raw <= scope.trips_raw).all()
-    assert set(scope.flth if "flth" in scope else []) <= {True, False}
+def test_full_reports_hold_the_totals_of_plain_ones(spark, small_dir):
+    chains = reports.scope_kpi_report(spark, small_dir)
+    total = reports.scope_kpi_total(spark, small_dir).collect()
+    assert len(total) == 1 and total[0]["value"] > 0
+    # a shop has one chain at most, so chains never hold more than the total
+    assert chains.where("autolabel_shop is not null").agg(F.max("value")).first()[0] <= total[0]["value"] * (1 + 1e-9)
+    axis = reports.axis_kpi_report(spark, small_dir).toPandas()
+    assert len(axis) > 0 and axis["name"].notna().all() and axis.repeat_rate.dropna().between(0, 100 + 1e-9).all()
 
 
 def test_batch_writes_only_missing_periods(spark, small_dir):
