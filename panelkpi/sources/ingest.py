@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from panelkpi.operators.lines import LINE_KEY, current_lines, period_slice
 from panelkpi.sources import schemas
 from panelkpi.sources.sinks import write_partitions
-from panelkpi.sources.storage import checkpoint_root, file_system
+from panelkpi.sources.storage import checkpoint_root, file_system, fresh_dir
 
 MONTH = "month"
 REQUIRED_LINE_VALUES = ["article", "valuetot", "volumeto", "number"]
@@ -37,28 +37,31 @@ def _write_quarantine(df: DataFrame, path: str | None) -> None:
         df.write.mode("overwrite").parquet(path)
 
 
-def clean_movements(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(clean, quarantine)`` of a raw purchase feed.
+def judged_movements(raw: DataFrame) -> DataFrame:
+    """A raw purchase feed with a ``reason`` where a row is unusable, null where it is clean.
 
     Rows with a null date are bad.  Of every other line ``(movedate, id_rec)`` only the latest
     load counts; if that row lacks article, value, volume or packs the line is quarantined and has
     no clean row.  Returns, outliers, unknown articles and flag texts are kept as delivered.
     """
     no_date = _quarantine(raw.where(F.col("movedate").isNull()), "null movedate")
-    latest = current_lines(raw)
     missing = F.greatest(*[F.col(c).isNull() for c in REQUIRED_LINE_VALUES])
-    incomplete = _quarantine(latest.where(missing), "latest load lacks article, value, volume or packs")
-    clean = latest.where(~missing)
-    return clean, no_date.unionByName(incomplete)
+    return _quarantine(current_lines(raw), F.when(missing, "latest load lacks article, value, volume or packs")).unionByName(no_date)
 
 
 def ingest_movements(spark: SparkSession, raw: DataFrame, clean_path: str, quarantine_path: str | None = None
                      ) -> DataFrame:
-    """Write the clean line table partitioned by purchase month; return it as read back."""
-    clean, bad = clean_movements(raw)
+    """Write the clean line table partitioned by purchase month; return it as read back.
+
+    The feed is judged once and stored; clean table and quarantine both start from that.
+    """
+    staged = fresh_dir(spark, "judged-lines")
+    judged_movements(raw).write.parquet(staged)
+    judged = spark.read.parquet(staged)
+    clean = judged.where(F.col("reason").isNull()).drop("reason")
     write_partitions(clean.withColumn(MONTH, F.trunc("movedate", "month")), clean_path, [MONTH],
                      cluster_by=["movedate", "id_rec"])
-    _write_quarantine(bad, quarantine_path)
+    _write_quarantine(judged.where(F.col("reason").isNotNull()), quarantine_path)
     return spark.read.parquet(clean_path).drop(MONTH)
 
 
@@ -66,8 +69,9 @@ def clean_weights(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(clean, quarantine)`` of monthly weights.
 
     Malformed: ``dt_start`` not a month's first day, ``dt_end`` not that month's last day, a
-    negative weight, or a null in any of these or in the key.  Exact repeats collapse; distinct rows sharing ``(id_panel, hhkey, dt_start)``
-    conflict and every row of such a key is rejected.  Zero weights are kept.
+    negative weight, or a null in any of these or in the key.  Exact repeats collapse; distinct rows
+    sharing ``(id_panel, hhkey, dt_start)`` conflict and every row of such a key is rejected.  Zero
+    weights are kept.
     """
     key = ["id_panel", "hhkey", "dt_start"]
     malformed = F.coalesce(
