@@ -1,9 +1,11 @@
 """Recognise licences from the order of their known sentences.
 
-A licence notice is a sequence of sentences. Each text is cut into sentences, each sentence brought
-to a plain form (lower case, words and digits only) and looked up among the known ones. The
-identifiers found, in text order, are then matched against the licence rules: a rule is a sequence
-of identifiers that must follow each other among the recognised sentences.
+A licence notice is a sequence of sentences. Each text is brought to a plain form (words and digits,
+with the ends of lines and sentences marked) and searched for the known sentences. A sentence starts
+and ends at a mark and may run over several lines, with or without comment marks, so wrapped notices
+are found as well as short declarations on a line of their own. The identifiers found, in text order,
+are then matched against the licence rules: a rule is a sequence of identifiers that must follow each
+other among the recognised sentences.
 """
 
 from __future__ import annotations
@@ -14,51 +16,64 @@ from pyspark.sql import functions as F
 #: known sentences in plain form, by identifier
 SENTENCES = {
     "apache-short": "licensed under the apache license version 2 0",
+    "apache-header": "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license",
+    "apache-asf": "the asf licenses this file to you under the apache license version 2 0 the license you may not use this file except in compliance with the license",
     "apache-comply": "you may not use this file except in compliance with the license",
     "apache-copy": "you may obtain a copy of the license at http www apache org licenses license 2 0",
+    "apache-copy-https": "you may obtain a copy of the license at https www apache org licenses license 2 0",
     "gpl3-short": "this work is licensed under the gnu general public license version 3",
     "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "gpl-warranty": "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
     "mit-short": "released under the mit license",
-    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction",
+    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
+    "mit-grant-short": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction",
     "mit-notice": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
     "cc-by-nc-short": "licensed under cc by nc 4 0",
+    "cc-by-nc": "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
     "cc-by-short": "licensed under cc by 4 0",
+    "cc-by": "this work is licensed under a creative commons attribution 4 0 international license",
 }
 #: licence, and the sentences that declare it, in order
 RULES = [
     ("Apache-2.0", ["apache-short"]),
+    ("Apache-2.0", ["apache-header"]),
+    ("Apache-2.0", ["apache-asf"]),
     ("Apache-2.0", ["apache-comply", "apache-copy"]),
+    ("Apache-2.0", ["apache-comply", "apache-copy-https"]),
     ("GPL-3.0", ["gpl3-short"]),
     ("GPL-3.0", ["gpl-free", "gpl-warranty"]),
     ("MIT", ["mit-short"]),
     ("MIT", ["mit-grant", "mit-notice"]),
+    ("MIT", ["mit-grant-short", "mit-notice"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-short"]),
+    ("CC-BY-NC-4.0", ["cc-by-nc"]),
     ("CC-BY-4.0", ["cc-by-short"]),
+    ("CC-BY-4.0", ["cc-by"]),
 ]
-#: a sentence ends at a line end, or at a full stop, question or exclamation mark before white space
-SENTENCE_END = r"(?<=[.!?])[\x20\x09-\x0D]+|\n"
+#: where a sentence can start or end: a line end, a comment mark made of letters, or a full stop, question or exclamation mark before white space
+SENTENCE_END = r"(?im)^[\x20\t]*(?:dnl|rem)(?=[\x20\t\r\n])|[.!?](?=[\x20\x09-\x0D])|[\r\n]"
 
 
-def plain_sentence(sentence: Column) -> Column:
-    """Lower case, with every run of other characters than letters and digits as one space."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+def plain_text(text: Column) -> Column:
+    """Letters and digits, with a line end for every sentence end and one space for any other run of characters."""
+    marked = F.regexp_replace(F.concat(F.lit("\n"), F.coalesce(text, F.lit("")), F.lit("\n")), SENTENCE_END, "\n")
+    return F.regexp_replace(marked, r"[^\p{L}\p{N}\n]+", " ")
 
 
 def find_licenses(docs: DataFrame, sentences: dict[str, str] | None = None, rules: list[tuple[str, list[str]]] | None = None,
                   text: str = "text") -> DataFrame:
     """``docs`` with ``license_sentences`` (identifiers in text order) and ``licenses`` (distinct, sorted).
 
-    Only sentences that could be known, by their length, are brought to plain form. Everything
-    happens within the row, so long texts and repeated rows need no shuffle. A null or empty text has
-    neither; columns of ``docs`` with these names are replaced.
+    Where one known sentence begins another, the longer one counts. Everything happens within the row,
+    so long texts and repeated rows need no shuffle. A null or empty text has neither; columns of
+    ``docs`` with these names are replaced.
     """
     sentences, rules = sentences or SENTENCES, rules or RULES
     known = F.create_map(*[F.lit(x) for name, s in sentences.items() for x in (s, name)])
-    first_words = sorted({s.split(" ")[0] for s in sentences.values()})
-    starts = r"(?i)\A[^\p{L}\p{N}]*(" + "|".join(first_words) + r")(?![\p{L}\p{N}])"
-    parts = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), SENTENCE_END), lambda s: F.rlike(s, F.lit(starts)))
-    found = F.array_compact(F.transform(parts, lambda s: F.try_element_at(known, plain_sentence(s))))
+    longest_first = sorted(sentences.values(), key=len, reverse=True)
+    pattern = r"(?iu)\n ?(" + "|".join(s.replace(" ", r"[ \n]+") for s in longest_first) + r")(?= ?\n)"
+    hits = F.regexp_extract_all(plain_text(F.col(text)), F.lit(pattern), F.lit(1))
+    found = F.array_compact(F.transform(hits, lambda s: F.try_element_at(known, F.lower(F.regexp_replace(s, r"[ \n]+", " ")))))
     docs = docs.withColumn("license_sentences", found)
     order = F.concat(F.lit("|"), F.array_join("license_sentences", "|"), F.lit("|"))
     declared = F.array(*[F.when(F.contains(order, F.lit("|" + "|".join(ids) + "|")), F.lit(name)) for name, ids in rules])
