@@ -30,13 +30,22 @@ class SecretRule:
     least: int = 1
 
 
+# A private key runs from its first line to its END line. Where that is missing (cut-off text), it runs through
+# the headers and base64 runs that follow; line ends may be written as \n, and lines may have quote or comment marks.
+_KEY_GAP = r"(?:\\[nrt]|[^A-Za-z0-9])*+"
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    r"(?:[^-]++|-(?!----(?:BEGIN|END)))*+-----END [A-Z ]*PRIVATE KEY-----|"
+    rf"(?:{_KEY_GAP}(?:(?:Proc-Type|DEK-Info):\x20*[^\x00-\x20\\]++|[A-Za-z0-9+/=]{{16,}}+))*+"
+    rf"""(?:{_KEY_GAP}[A-Za-z0-9+/=]{{1,15}}+(?=["'\\<]|\.\.|\x20*(?:[\r\n]|(?![\s\S]))))?+)"""
+)
 BASE_RULES = (
     SecretRule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     SecretRule("access", r"AKIA[A-Z0-9]+", 0, 20),
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )
 MORE_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", PRIVATE_KEY),
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
     SecretRule("login_url", r"://[A-Za-z0-9._-]+:[^\x00-\x20/@:]+@"),
 )
