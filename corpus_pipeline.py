@@ -30,9 +30,15 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group whose five-word shingles agree to 80 per cent or more."""
-    surplus = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(surplus.hint("merge"), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """One row of each group whose five-word shingles agree to 80 per cent or more: that of the smallest id.
+
+    Every row gets a number of its own, written with it, so rows with repeated or null ids are judged one by one.
+    """
+    numbered = kept_table(set_aside(docs, "doc_id", "text").withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(numbered, doc_id="row").select(F.col("doc_id").alias("row"), "component_id")
+    chosen = groups.join(numbered.select("row", "doc_id").hint("merge"), "row").groupBy("component_id") \
+        .agg(F.coalesce(F.min_by("row", "doc_id"), F.min("row")).alias("row"))
+    return put_back(numbered.join(chosen.hint("merge"), "row", "left_semi"), docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
