@@ -104,3 +104,20 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     from panelkpi.llm.near_duplicates import near_duplicates
 
     return near_duplicates(read_documents(spark, data_dir), width=3, percent=85)
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document, with a digest of the shared groups."""
+    from panelkpi.llm.alignment import align_tokens
+
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    aligned = align_tokens(read_documents(spark, data_dir), os.path.join(folder, "byte_bpe_50k.json"),
+                           os.path.join(folder, "piece_bpe_32k.model"), digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def strongest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that stand together most firmly in each language."""
+    from panelkpi.llm.phrases import collocations
+
+    return collocations(read_documents(spark, data_dir))
