@@ -7,6 +7,8 @@ return, everywhere in this package.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkpi.sources.storage import fresh_dir
+from panelkpi.sources.storage import file_system, fresh_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
@@ -32,12 +34,34 @@ def word_array(text: Column) -> Column:
     return F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, SPACES))
 
 
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[list[str]]:
+    """Removes the tables that steps inside the block keep, once the block is done.
+
+    Yields the list of their paths; a table taken off it stays.
+    """
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        yield made
+    finally:
+        _made.reset(token)
+        for path in made:
+            files, where = file_system(spark, path)
+            files.delete(where, True)
+
+
 def kept_table(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to the session's shared folder and read back.
 
     Later steps then start from files that outlive executors, and the planner knows their size.
     """
     path = fresh_dir(df.sparkSession, purpose)
+    if _made.get() is not None:
+        _made.get().append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

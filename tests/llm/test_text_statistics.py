@@ -128,3 +128,14 @@ def test_rare_windows_lose_their_last_words():
     codes, times = np.array([[1, 1, 1, 2], [3, 3, 4, 5], [6, 7, 8, 9]]), np.array([5, 1, 1, 9])
     phrases.shorten_rare(codes, times, 3, 0)
     assert codes.tolist() == [[1, 1, 1, 2], [3, 3, 0, 5], [6, 0, 0, 9]]
+
+
+def test_working_tables_go_and_results_stay(spark):
+    from panelkpi.llm.common import kept_table, working_tables
+
+    with working_tables(spark) as made:
+        kept_table(spark.range(3).toDF("x"), "helper")
+        result = kept_table(spark.range(5).toDF("x"), "result")
+        stays, goes = made.pop(), list(made)
+    assert result.count() == 5 and os.path.isdir(stays.removeprefix("file:"))
+    assert goes and not any(os.path.exists(path.removeprefix("file:")) for path in goes)
