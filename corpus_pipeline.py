@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkpi.llm.common import kept_table, put_back, read_documents, set_aside
+from panelkpi.llm.common import kept_table, put_back, read_documents, set_aside, working_tables
 from panelkpi.llm.mixing import mix_sources
 from panelkpi.llm.near_duplicates import near_duplicates
 from panelkpi.llm.packing import pack, tokenise
@@ -70,8 +70,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each starting from the written result of the one before."""
+    """Apply all stages to ``documents``, each starting from the written result of the one before.
+
+    Once a result is written, the working tables of its stage and the result before it are removed.
+    """
     docs = read_documents(spark, data_dir)
+    earlier: list[str] = []
     for name, stage in STAGES[:-1]:
-        docs = kept_table(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        with working_tables(spark) as made:
+            docs = kept_table(stage(spark, docs, data_dir), name.replace(" ", "-"))
+            result = made.pop()
+            made += earlier
+            earlier = [result]
     return STAGES[-1][1](spark, docs, data_dir)
