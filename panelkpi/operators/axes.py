@@ -22,9 +22,11 @@ def suffixed(suffix: str) -> list[str]:
     return [f"{c}{suffix}" for c in AXIS_COLS]
 
 
-def position_select(axis: DataFrame, id_axis: int | None = None, positions: list[int] | None = None) -> DataFrame:
-    """Rows of one axis (all axes when ``id_axis`` is None) at the chosen positions."""
-    if id_axis is not None:
+def position_select(axis: DataFrame, id_axis: int | tuple[int, ...] | None = None, positions: list[int] | None = None) -> DataFrame:
+    """Rows of one axis or several (all when ``id_axis`` is None) at the chosen positions."""
+    if isinstance(id_axis, tuple):
+        axis = axis.where(F.col("id_axis").isin(list(id_axis)))
+    elif id_axis is not None:
         axis = axis.where(F.col("id_axis") == id_axis)
     if positions is not None:
         axis = axis.where(F.col("position_number").isin(list(positions)))
@@ -79,16 +81,38 @@ def article_axis(lines: DataFrame, axis_article: DataFrame, id_axis: int | None
     return lines.join(v, cond).drop("_varticle", "_vfrom", "_vto")
 
 
-def shop_axis(df: DataFrame, axis_shop: DataFrame, id_axis: int | None = None) -> DataFrame:
+def merged_validity(axis_article: DataFrame, id_axis: int | None = None) -> DataFrame:
+    """An article axis without labels whose rows of one article and position never overlap.
+
+    A line then meets one row per position, however many versions are valid on its date.
+    """
+    axis = position_select(axis_article, id_axis).select("id_axis", "position_number", "article", "reporting_from", "to_date")
+    key = ["id_axis", "position_number", "article"]
+    order = Window.partitionBy(*key).orderBy("reporting_from", "to_date")
+    before = F.max("to_date").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("_before").isNull() | (F.col("reporting_from") > F.col("_before")), 1).otherwise(0)
+    runs = axis.withColumn("_before", before).withColumn("_run", F.sum(opens).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return runs.groupBy(*key, "_run").agg(F.min("reporting_from").alias("reporting_from"), F.max("to_date").alias("to_date")) \
+        .drop("_run").withColumn("autolabel", F.lit(""))
+
+
+def shop_axis(df: DataFrame, axis_shop: DataFrame, id_axis: int | tuple[int, ...] | None = None, total: bool = False) -> DataFrame:
     """Attach rows with ``id_shop`` to shop-axis positions (inner: unmapped shops drop).
 
-    Shop axes are dimension-sized, so they are broadcast after a size check; the hot shop then
-    never concentrates in one shuffle partition.
+    With ``total`` every row, unmapped shops included, also counts in a position of its own with null
+    columns: the whole market. Shop axes are dimensions, which Spark broadcasts while they are small.
     """
+    columns = suffixed("_shop")
     axis = position_select(axis_shop, id_axis).select(
         F.col("id_shop").alias("_sshop"), *[F.col(c).alias(f"{c}_shop") for c in AXIS_COLS]
     ).distinct()
-    return df.join(axis, F.col("id_shop") == axis["_sshop"]).drop("_sshop")
+    if not total:
+        return df.join(axis, F.col("id_shop") == axis["_sshop"]).drop("_sshop")
+    places = axis.groupBy("_sshop").agg(F.collect_set(F.struct(*columns)).alias("_places"))
+    market = F.array(F.struct(*[F.lit(None).cast(axis.schema[c].dataType).alias(c) for c in columns]))
+    found = df.join(places, F.col("id_shop") == places["_sshop"], "left").drop("_sshop")
+    return found.withColumn("_place", F.explode(F.concat(market, F.coalesce("_places", F.slice(market, 1, 0))))) \
+        .select("*", "_place.*").drop("_place", "_places")
 
 
 def su_factor(lines: DataFrame, articles: DataFrame, volume_factor: str | None = None,
@@ -146,8 +170,8 @@ def attribute_axis(households: DataFrame, attribute: str, id_axis: int) -> DataF
     """A household axis from a demographic attribute: one position per distinct non-null value
     (numbered in text order, the value as label), holding every snapshot with that value.
 
-    The distinct values form a dimension-sized frame; it is numbered and broadcast back after a
-    size check, so the snapshots themselves are never moved into one task.
+    The distinct values form a dimension-sized frame; only they are numbered in one task, never the
+    snapshots themselves.
     """
     values = households.select(attribute).where(F.col(attribute).isNotNull()).distinct()
     numbered = values.withColumn(
@@ -155,3 +179,14 @@ def attribute_axis(households: DataFrame, attribute: str, id_axis: int) -> DataF
     return households.join(numbered, attribute).select(
         F.lit(id_axis).cast("int").alias("id_axis"), "position_number", F.col(attribute).alias("autolabel"),
         "hhkey", "dt_record")
+
+
+def conditions_axis(households: DataFrame, conditions: dict[str, Column], id_axis: int) -> DataFrame:
+    """A household axis from named conditions: a snapshot sits in the position of each one it meets.
+
+    Positions are numbered from 1 in the given order and labelled by name. The snapshots are read once.
+    """
+    met = [F.when(cond, F.struct(F.lit(n).alias("position_number"), F.lit(name).alias("autolabel")))
+           for n, (name, cond) in enumerate(conditions.items(), 1)]
+    return households.select("hhkey", "dt_record", F.inline(F.array_compact(F.array(*met)))).select(
+        F.lit(id_axis).cast("int").alias("id_axis"), "position_number", "autolabel", "hhkey", "dt_record")

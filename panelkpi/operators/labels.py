@@ -48,9 +48,10 @@ def add_labels(df: DataFrame, axis_data: DataFrame, suffix: str = "", keep_hidde
     return out
 
 
-def visible_positions(axis_data: DataFrame, id_axis: int) -> DataFrame:
-    """Registry rows of one axis that are not hidden."""
-    return axis_data.where((F.col("id_axis") == id_axis) & is_visible(F.col("hide_concat"))).distinct()
+def visible_positions(axis_data: DataFrame, id_axis: int | tuple[int, ...]) -> DataFrame:
+    """Registry rows of one axis or several that are not hidden."""
+    chosen = id_axis if isinstance(id_axis, tuple) else (id_axis,)
+    return axis_data.where(F.col("id_axis").isin(list(chosen)) & is_visible(F.col("hide_concat"))).distinct()
 
 
 def fill_empty_positions(report: DataFrame, axis_data: DataFrame, id_axis: int, key: str, metrics: list[str],

@@ -44,6 +44,7 @@ from panelkpi.functions.periods import PERIOD_KEY, Period, bounds, periods_colum
 from panelkpi.functions.ratios import derived_kpis
 from panelkpi.operators import axes, households, lines as lines_ops, weights as weights_ops
 from panelkpi.operators.labels import visible_positions
+from panelkpi.plans.base import base_lines
 from panelkpi.sources.tables import PanelTables
 
 HH_AXIS = axes.suffixed("_hh")
@@ -64,7 +65,8 @@ class KpiSpec:
 
     * ``purchase_axis`` / ``positions``: purchase-axis id and the positions to keep (all if None).
     * ``article_axis``: article-axis id in ``tables.axis_article``.
-    * ``shop_axis``: shop-axis id in ``tables.axis_shop``.
+    * ``shop_axis``: shop-axis id in ``tables.axis_shop``, or several, each totalled by itself in the
+      same pass; with ``shop_total`` the whole market is one more position, with null shop columns.
     * ``household_axis``: household-axis id in ``tables.axis_household``; households are placed
       at their snapshot (``snapshot_grain`` "month": last weighted month, "year": 1 January of it).
     * ``filter_members``: published filter rows ``(hhkey, dt_year)``.  ``filter_mode`` "flag"
@@ -91,7 +93,8 @@ class KpiSpec:
     purchase_axis: int | None = None
     positions: tuple[int, ...] | None = None
     article_axis: int | None = None
-    shop_axis: int | None = None
+    shop_axis: int | tuple[int, ...] | None = None
+    shop_total: bool = False
     household_axis: int | None = None
     snapshot_grain: str = "month"
     filter_members: DataFrame | None = None
@@ -131,8 +134,12 @@ class KpiPlan:
             plan.report().write.parquet(path)
     """
 
-    def __init__(self, spark: SparkSession, tables: PanelTables, periods: list[Period], spec: KpiSpec):
+    def __init__(self, spark: SparkSession, tables: PanelTables, periods: list[Period], spec: KpiSpec,
+                 base: DataFrame | None = None):
+        """``base`` is a stored table of weighted lines (:mod:`panelkpi.plans.base`) covering the periods;
+        with it neither purchase lines nor their factors are read again."""
         self.spark = spark
+        self.base = base
         self.t = tables
         self.periods = sorted(set(periods))
         self.spec = spec
@@ -176,18 +183,21 @@ class KpiPlan:
     @cached_property
     def lines(self) -> DataFrame:
         s = self.spec
-        df = self.current
-        if s.unflagged_only:
-            df = lines_ops.unflagged_records(df)
-        df = df.select("movedate", "id_rec", "hhkey", "article", "id_shop", "valuetot", "volumeto", "number")
-        factors = lines_ops.period_slice(self.t.movement_factors, self.lo, self.hi)
-        df = lines_ops.panel_factors(df, factors, s.panel).withColumnRenamed("rwcompen", "c")
+        if self.base is not None:
+            df = base_lines(lines_ops.period_slice(self.base, self.lo, self.hi))
+        else:
+            df = self.current
+            if s.unflagged_only:
+                df = lines_ops.unflagged_records(df)
+            df = df.select("movedate", "id_rec", "hhkey", "article", "id_shop", "valuetot", "volumeto", "number")
+            factors = lines_ops.period_slice(self.t.movement_factors, self.lo, self.hi)
+            df = lines_ops.panel_factors(df, factors, s.panel).withColumnRenamed("rwcompen", "c")
         if s.article_scope is not None:
             scope = s.article_scope.select(
                 F.col("article").alias("_sa"), F.col("reporting_from").alias("_sf"), F.col("to_date").alias("_st"))
             df = df.join(scope, (F.col("article") == scope["_sa"]) & (F.col("movedate") >= scope["_sf"])
                          & (F.col("movedate") <= scope["_st"]), "left_semi")
-        if s.standard_units:
+        if s.standard_units and self.base is None:
             df = self._with_su_factor(df)
         if s.purchase_axis is not None:
             axis = lines_ops.period_slice(self.t.axis_purchase, self.lo, self.hi)
@@ -240,7 +250,7 @@ class KpiPlan:
         has_su = self.spec.standard_units
         pre = self.lines
         if self.spec.shop_axis is not None:
-            pre = axes.shop_axis(pre, self.t.axis_shop, self.spec.shop_axis)
+            pre = axes.shop_axis(pre, self.t.axis_shop, self.spec.shop_axis, self.spec.shop_total)
         cells = self.cell_cols
         w = self.weights.select(
             F.col("hhkey").alias("_whh"), F.col("dt_start").alias("_ws"), F.col("dt_end").alias("_we"),
@@ -250,10 +260,11 @@ class KpiPlan:
         cond = (F.col("hhkey") == w["_whh"]) & (d >= w["_ws"]) & (d <= w["_we"])
         if self.buckets > 1:
             pre = pre.withColumn("_bucket", self._bucket())
+            cells = cells + ["_bucket"]
+        if self.buckets > 1 and self.base is None:
             w = w.withColumn("_wbucket", F.explode(F.sequence(F.lit(0), F.lit(self.buckets - 1))))
             cond = cond & (F.col("_bucket") == w["_wbucket"])
-            cells = cells + ["_bucket"]
-        joined = pre.join(w, cond)
+        joined = pre.join(w, cond) if self.base is None else pre
         c, f = F.col("c"), F.col("fullmasw")
         outs = [
             F.sum(F.col("valuetot") * c * f).alias("value"),
@@ -491,14 +502,19 @@ class KpiPlan:
         pop = self._with_p(pop)
         return pop.withColumn("population", F.col("_P") * F.col("_wsum")).drop("_wsum", "_P")
 
+    @cached_property
+    def totals(self) -> DataFrame:
+        """One row per period and cell over all household groups: base measures."""
+        out = self._cells_from_strata(self.strata, PERIOD_KEY + self.cell_cols, "buyers_rp")
+        pop = self.population_strata.groupBy(*PERIOD_KEY).agg(F.sum("population").alias("population"))
+        return out.join(pop, PERIOD_KEY, "left")
+
     @cached_property
     def cells(self) -> DataFrame:
         """One row per period and cell (and household group): base measures."""
         keys = PERIOD_KEY + self.cell_cols
         if not self.group_cols:
-            out = self._cells_from_strata(self.strata, keys, "buyers_rp")
-            pop = self.population_strata.groupBy(*PERIOD_KEY).agg(F.sum("population").alias("population"))
-            out = out.join(pop, PERIOD_KEY, "left")
+            out = self.totals
         else:
             groups = self.group_cols
             out = self._cells_from_strata(self.group_strata, keys + groups, "buyers_alloc")

@@ -2,17 +2,17 @@
 
 import duckdb
 
-from panelkpi.jobs import households, ingest, labels, lines, measures
+from panelkpi.jobs import brands, households, ingest, labels, lines, market, measures
 
 TABLES = ["movements", "movement_factors", "monthly_weights", "continuous_weights", "households", "axis_purchase",
-          "axis_household", "axis_shop", "articles", "product_groups", "panels", "axis_data"]
+          "axis_household", "axis_shop", "axis_article", "articles", "product_groups", "panels", "axis_data"]
 
 RENAMED: dict[str, str] = {}
 
 
 def pairs():
     out = {}
-    for mod in (lines, households, measures, labels, ingest):
+    for mod in (lines, households, measures, labels, ingest, market, brands):
         for name, fn in vars(mod).items():
             if not callable(fn) or name.startswith("_") or getattr(fn, "__module__", None) != mod.__name__:
                 continue
