@@ -66,7 +66,7 @@ class Aligner:
     + second id, once for each overlap) are ``links[ends[i]:ends[i + 1]]``.
     """
 
-    def __init__(self, first: str, second: str, limit: int = 20_000_000):
+    def __init__(self, first: str, second: str, limit: int = 4_000_000):
         self.sides, self.limit = [token_bytes(first), token_bytes(second)], limit
         self.clear()
 
@@ -275,7 +275,7 @@ def align_tokens(docs: DataFrame, first: str, second: str, digest: bool = False,
         F.transform(starts, lambda s: F.substring("body", s, F.lit(range_bytes)))).alias("part", "body")) \
         .withColumn("part", F.col("part").cast("bigint")).repartition("row", "part")
     shown = F.sha2("groups", 256) if digest else F.col("groups")
-    short = kept_table(aligned_parts(whole, first, second, 8 << 20).withColumn("groups", F.when(F.col("valid"), shown).otherwise("")), "aligned-texts")
+    short = kept_table(aligned_parts(whole, first, second, 4 << 20).withColumn("groups", F.when(F.col("valid"), shown).otherwise("")), "aligned-texts")
     parts = kept_table(aligned_parts(ranges, first, second, 1).withColumn("block", -F.col("block")), "aligned-ranges")
     joined = kept_table(join_parts(parts, first, second), "aligned-long-texts")
 
