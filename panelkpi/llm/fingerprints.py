@@ -20,6 +20,7 @@ from panelkpi.llm.common import split_words, text_slices
 from panelkpi.llm.text_features import mix, string_keys
 
 BINS, BITS = 256, 4
+MOST_TEXTS = 4096  # texts sketched at once
 WIDTH = 5  # words in a shingle
 #: for every bin, all bins in a random order of its own
 _ORDER = mix(mix(np.arange(1, BINS * BINS + 1, dtype=np.uint64))).reshape(BINS, BINS).argsort(axis=1)
@@ -61,23 +62,22 @@ def sketches(texts: pa.Array, width: int = WIDTH) -> tuple[np.ndarray, np.ndarra
     return (mix(lowest + _SALT) & np.uint64((1 << BITS) - 1)).astype(np.uint8), some
 
 
-@F.arrow_udf(T.StringType())
-def fingerprint(texts: pa.Array) -> pa.Array:
+def fingerprints(texts: pa.Array) -> pa.Array:
     """The fingerprint of each text, as base64.
 
     A-Z count as small letters. A text shorter than a shingle is one shingle; a null text or one without words has
     an empty fingerprint. Equal texts have equal fingerprints.
     """
     shown = []
-    for batch in text_slices([pa.record_batch([texts], ["text"])], 0):
-        bins, some = sketches(batch.column(0))
+    slices = text_slices([pa.record_batch([texts], ["text"])], 0, 4 << 20)
+    for part in (b.slice(i, MOST_TEXTS).column(0) for b in slices for i in range(0, b.num_rows, MOST_TEXTS)):
+        bins, some = sketches(part)
         packed = bins[:, ::2] << BITS | bins[:, 1::2]
         shown += [base64.b64encode(p).decode() if any_words else "" for p, any_words in zip(packed, some.tolist(), strict=True)]
     return pa.array(shown, pa.string())
 
 
-@F.arrow_udf(T.DoubleType())
-def likeness(left: pa.Array, right: pa.Array) -> pa.Array:
+def likenesses(left: pa.Array, right: pa.Array) -> pa.Array:
     """Estimated share of common shingles of two fingerprinted texts, 0 to 1.
 
     Two empty fingerprints are alike, an empty one and another are not; null with anything is null.
@@ -94,3 +94,8 @@ def likeness(left: pa.Array, right: pa.Array) -> pa.Array:
     shared = np.maximum(((bins(left) == bins(right)).mean(axis=1) - chance) / (1 - chance), 0)
     one_empty = pc.xor(pc.equal(left, ""), pc.equal(right, ""))
     return pc.if_else(usable, pc.if_else(one_empty, 0.0, pa.array(shared)), None)
+
+
+#: the same as column functions
+fingerprint = F.arrow_udf(fingerprints, T.StringType())
+likeness = F.arrow_udf(likenesses, T.DoubleType())
