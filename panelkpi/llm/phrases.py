@@ -24,8 +24,8 @@ from panelkpi.llm.text_features import mix, string_keys
 
 PIECE_ENDS = r"[.,;:!?\n\x0b\x0c\r]+"
 END = "."  # no word holds it, so it can stand for the end of a piece and for padding
-GROUP_BYTES = 16 << 20  # text whose windows one group counts, on average
-MOST_PENDING = 4_000_000  # windows gathered before equal ones are added up
+GROUP_BYTES = 8 << 20  # text whose windows one group counts, on average
+MOST_PENDING = 1_500_000  # windows gathered before equal ones are added up
 
 
 def distinct_windows(codes: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,7 +90,7 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, lang: str
     columns = [f"w{n}" for n in range(1, longest + 1)]
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 1, 16 << 20):
+        for batch in text_slices(batches, 1, 4 << 20):
             if batch.num_rows:
                 rows = [(name, bucket, " ".join(words), windows.astype("<i4").tobytes())
                         for name, bucket, words, windows in batch_windows(batch.column(0), batch.column(1), longest, buckets)]
