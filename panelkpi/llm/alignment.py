@@ -66,7 +66,7 @@ class Aligner:
     + second id, once for each overlap) are ``links[ends[i]:ends[i + 1]]``.
     """
 
-    def __init__(self, first: str, second: str, limit: int = 4_000_000):
+    def __init__(self, first: str, second: str, limit: int = 1_000_000):
         self.sides, self.limit = [token_bytes(first), token_bytes(second)], limit
         self.clear()
 
@@ -114,8 +114,10 @@ class Aligner:
         new = [w for w in dict.fromkeys(chain.from_iterable(parts)) if w not in self.known]
         if new:
             self.known.update(zip(new, range(len(self.groups), len(self.groups) + len(new)), strict=True))
-            for word, *ids in zip(new, *(encode(new) for encode, _ in self.sides), strict=True):
-                self.learn(word, *ids)
+            for i in range(0, len(new), 2048):  # what a tokenizer returns takes far more memory than the ids
+                some = new[i:i + 2048]
+                for word, *ids in zip(some, *(encode(some) for encode, _ in self.sides), strict=True):
+                    self.learn(word, *ids)
             self.size += sum(map(len, new))
         return [[self.known[w] for w in p] for p in parts]
 
