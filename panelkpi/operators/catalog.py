@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from panelkpi.functions.names import filter_name, filter_name_py
 from panelkpi.operators import households as hh_ops
 from panelkpi.sources.schemas import FILTER_CATALOG
+from panelkpi.sources.sinks import publish_table
 from panelkpi.sources.storage import checkpoint_root, fresh_dir
 
 
@@ -85,7 +86,7 @@ def build_filter(spark: SparkSession, households: DataFrame, namespace: str, lab
 
     Returns one audit row.  An empty filter, a namespace outside ``allowed`` or a label whose name
     belongs to another one is rejected before anything is registered or published. Members are
-    published under ``publish_root/namespace/name``.
+    published under ``publish_root/namespace/name``; ``read_published`` reads them.
     """
     name = filter_name_py(label)
     if namespace not in allowed:
@@ -107,6 +108,6 @@ def build_filter(spark: SparkSession, households: DataFrame, namespace: str, lab
     published = spark.read.parquet(staged).agg(F.count_distinct("hhkey")).first()[0]
     status = "ok" if published == size and size > 0 else "rejected"
     if status == "ok":
-        spark.read.parquet(staged).write.mode("overwrite").parquet(f"{publish_root}/{namespace}/{name}")
+        publish_table(spark, spark.read.parquet(staged), f"{publish_root}/{namespace}/{name}")
         new_rows.write.mode("append").parquet(catalog_path)
     return spark.createDataFrame([(id_flth, name, size, published, status)], AUDIT_SCHEMA)

@@ -7,12 +7,13 @@ Each folder is read by one parallel scan; the file a row came from is taken from
 from __future__ import annotations
 
 import csv
-import urllib.parse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelkpi.sources.storage import fresh_dir
+
 HOUSEHOLD_LIST = T.StructType([T.StructField("HH", T.StringType())])
 
 REPORT_KEYS = T.StructType([
@@ -45,44 +46,37 @@ def _report_type(name: str, metric_type: T.DataType) -> T.DataType:
     for f in REPORT_KEYS.fields:
         if f.name == name:
             return f.dataType
-    return T.StringType() if name == "hh_filter" else metric_type
-
-
-def file_headers(spark: SparkSession, folder: str) -> dict[str, list[str]]:
-    """Map each distinct header line of the text files in ``folder`` to the files that carry it.
-
-    The header is the first line of the split that starts each file; only one row per file
-    reaches the driver.
-    """
-    lines = spark.read.option("recursiveFileLookup", True).text(folder).select(
-        "value", F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("_i"),
-    )
-    heads = lines.where(F.col("block") == 0).groupBy("path").agg(F.min_by("value", "_i").alias("header"))
-    out: dict[str, list[str]] = {}
-    for row in heads.collect():
-        # the metadata path is a URI: decode it back into a path the reader accepts
-        out.setdefault(row["header"], []).append(urllib.parse.unquote(row["path"]))
-    return out
+    return metric_type
 
 
 def read_report_csv(spark: SparkSession, folder: str, metric_type: T.DataType = T.DoubleType()) -> DataFrame:
     """Read a folder of report CSV files whose headers may differ, matching columns by name.
 
-    Files are grouped by header and each group is read with a schema built from its header (key
-    columns keep their declared types, every other column is a metric); the groups are appended
-    by name, so a column missing from some files is null there.  Rows are tagged ``hh_filter``.
-    Files in subfolders count too, and ``folder`` may be a pattern.
+    Every file is read once, as lines kept in a working table; its first line then names the values of its
+    other lines. Key columns keep their declared types, every other column is a metric; a column missing
+    from a file, and a value that does not fit its type, is null. Rows are tagged ``hh_filter``. Only the
+    distinct header lines reach the driver, however many files there are. Files in subfolders count too,
+    and ``folder`` may be a pattern. A value may not hold a line end.
     """
-    parts = []
-    for header, paths in sorted(file_headers(spark, folder).items()):
-        names = next(csv.reader([header]))
-        schema = T.StructType([T.StructField(n, _report_type(n, metric_type)) for n in names])
-        part = spark.read.schema(schema).option("header", True).option("escape", '"').csv(sorted(paths))
-        parts.append(part.withColumn("hh_filter", filter_tag(file_name())))
-    if not parts:
+    store = fresh_dir(spark, "report-lines")
+    spark.read.option("recursiveFileLookup", True).text(folder).where(F.col("value").rlike(r"[^\x00-\x20]")).select(
+        "value", F.col("_metadata.file_path").alias("path"), filter_tag(file_name()).alias("hh_filter"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"),
+    ).write.parquet(store)
+    lines = spark.read.parquet(store)
+    heads = lines.where("block = 0").groupBy("path").agg(F.min("line").alias("first"), F.min_by("value", "line").alias("header"))
+    headers = {r["header"]: next(csv.reader([r["header"]])) for r in heads.select("header").distinct().collect()}
+    names = list(dict.fromkeys(n for h in sorted(headers) for n in headers[h] if n != "hh_filter"))
+    if not names:
         return spark.createDataFrame([], T.StructType(REPORT_KEYS.fields + [T.StructField("hh_filter", T.StringType())]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
+    width = max(map(len, headers.values()))
+    cells = F.from_csv("value", F.lit(", ".join(f"c{i} string" for i in range(width))), {"escape": '"'})
+    rows = lines.join(heads, "path").where("line != first").withColumn("cells", cells) \
+        .select("header", "hh_filter", F.array(*[F.col(f"cells.c{i}") for i in range(width)]).alias("cells"))
+
+    def column(name: str) -> F.Column:
+        places = [F.lit(x) for h, found in headers.items() if name in found for x in (h, found.index(name))]
+        value = F.get("cells", F.try_element_at(F.create_map(*places), F.col("header")))
+        return value.try_cast(_report_type(name, metric_type)).alias(name)
+
+    return rows.select(*map(column, names), "hh_filter")

@@ -6,15 +6,45 @@ its own partitions (dynamic partition overwrite), so a rerun never loses other p
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from panelkpi.sources.storage import file_system
+
 PERIOD_PARTITIONS = ["duration", "month_end"]
 
 
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the published versions of a table, oldest first."""
+    files, where = file_system(spark, f"{path}/version-*")
+    return sorted(str(found.getPath()) for found in files.globStatus(where) or [])
+
+
+def read_published(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The current version of the table published at ``path``."""
+    versions = _versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"nothing is published at {path}")
+    return spark.read.format(fmt).load(versions[-1])
+
+
 def publish_table(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Create or replace the table at ``path`` with ``df`` and return it as read back."""
-    df.write.mode("overwrite").format(fmt).save(path)
-    return spark.read.format(fmt).load(path)
+    """Create or replace the table at ``path`` with ``df`` and return it as read back.
+
+    The rows are written aside and become the current version by one rename, so a job that stops halfway
+    leaves readers the version before it, and ``df`` may read the table that it replaces. Readers that have
+    begun keep their version: earlier ones stay until the owner of the table removes them. One writer at a
+    time is assumed, on storage that renames folders in one step.
+    """
+    staged = f"{path}/_staged-{uuid.uuid4().hex}"
+    df.write.format(fmt).save(staged)
+    last = _versions(spark, path)[-1:]
+    number = int(last[0].rsplit("-", 1)[1]) + 1 if last else 1
+    files, source = file_system(spark, staged)
+    if not files.rename(source, file_system(spark, f"{path}/version-{number:08d}")[1]):
+        raise OSError(f"version {number} of {path} could not be made current")
+    return read_published(spark, path, fmt)
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet",

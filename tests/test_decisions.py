@@ -13,7 +13,7 @@ from panelkpi.operators import labels, reports
 from panelkpi.operators.catalog import build_filter, read_catalog, upsert_catalog
 from panelkpi.plans.kpi import KpiPlan, KpiSpec
 from panelkpi.sources import files, ingest, schemas
-from panelkpi.sources.sinks import publish_table
+from panelkpi.sources.sinks import publish_table, read_published
 from panelkpi.sources.storage import fresh_dir
 from panelkpi.streaming.movements import start_line_stream
 from panelkpi.testing import compare
@@ -134,7 +134,7 @@ def test_build_filter_rejects_before_writing(spark):
     # a label that would get the same name cannot replace the first one's members
     other = build_filter(spark, hh, "a", "Village-homes", "hhkey > 0", f"{root}/cat", f"{root}/pub", ["a"])
     assert other.first()["status"] == "rejected"
-    assert spark.read.parquet(f"{root}/pub/a/flth_village_homes").select("hhkey").distinct().count() == 2
+    assert read_published(spark, f"{root}/pub/a/flth_village_homes").select("hhkey").distinct().count() == 2
 
 
 def test_publishing_again_replaces(spark):
@@ -143,6 +143,36 @@ def test_publishing_again_replaces(spark):
     assert publish_table(spark, spark.range(3), path).count() == 3
 
 
+def test_stopped_publishing_leaves_the_table(spark):
+    path = f"{fresh_dir(spark, 'test_publish')}/flth_some"
+    publish_table(spark, spark.range(5), path)
+    broken = spark.range(0, 100, 1, 4).withColumn("id", F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error(F.lit("stopped"))))
+    with pytest.raises(Exception, match="stopped"):
+        publish_table(spark, broken, path)
+    assert read_published(spark, path).count() == 5
+    # the table may be made from its own earlier version
+    assert publish_table(spark, read_published(spark, path).where("id > 1"), path).count() == 3
+
+
+def test_headers_reach_every_part_of_a_file(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # made-up report files; the first is read in many parts and holds a line equal to its header
+    with open(os.path.join(folder, "r1__a.csv"), "w") as f:
+        f.write("\nposition_number,value\n" + "".join(f"{i},{i / 2}\n" for i in range(3000)) + "position_number,value\n")
+    with open(os.path.join(folder, "r2__b.csv"), "w") as f:
+        f.write("value,position_number\n1.5,7\nmany,8\n9\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = files.read_report_csv(spark, folder)
+        got = rows.where("hh_filter = 'a.csv'").agg(F.count("*"), F.count("value"), F.sum("position_number"), F.sum("value")).first()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert tuple(got) == (3001, 3000, 4498500, 2249250.0)
+    small = rows.where("hh_filter = 'b.csv'").select("position_number", "value").collect()
+    assert sorted(map(tuple, small), key=str) == [(7, 1.5), (8, None), (None, 9.0)]
+
+
 def test_report_folder_with_differing_headers(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     # made-up report files; one lacks a metric, one has a space in its name
