@@ -111,6 +111,16 @@ def weights_by_month(weights: DataFrame) -> DataFrame:
     )
 
 
+def weights_of_household(weights: DataFrame) -> DataFrame:
+    """One row per household: ``_weights`` maps each calendar month to the weight rows that touch it.
+
+    A purchase line then meets one row of its household, however long the reported range is.
+    """
+    by_month = weights_by_month(weights).repartition("hhkey").groupBy("hhkey", "_wmonth") \
+        .agg(F.collect_list(F.struct("dt_start", "dt_end", "continuo")).alias("_rows"))
+    return by_month.groupBy("hhkey").agg(F.map_from_entries(F.collect_list(F.struct("_wmonth", "_rows"))).alias("_weights"))
+
+
 def attach_monthly_weight(df: DataFrame, weights: DataFrame, date_col: str = "movedate") -> DataFrame:
     """Inner-join rows to the household's weight row covering ``date_col``: adds ``fullmasw``, ``rwbasis``.
 

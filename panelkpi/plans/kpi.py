@@ -11,8 +11,8 @@ Stages (each a lazily built DataFrame on :class:`KpiPlan`):
 3. ``hh``      per period and weighted household: period bounds, wave weight ``w``, stratum,
                last month, continuous weight and household groups; partitioned by ``hhkey``
                like the trips and persisted once.
-4. ``buyers``  per period, cell and buying household: trip counts and weighted sums.  Trips
-               meet ``hh`` on ``hhkey`` with "date within the period" as the range condition,
+4. ``buyers``  per period, cell and buying household: trip counts and weighted sums.  Monthly sums
+               of trips meet ``hh`` on ``hhkey`` with "date within the period" as the range condition,
                so overlapping periods share stages 1-2 and "many periods" is just a longer key.
 5. ``strata``  per period, cell and stratum, with the population and the NBD correction; one
                aggregation also yields the household-group rows.
@@ -236,13 +236,23 @@ class KpiPlan:
         """A trip's bucket: a hash of its day and shop, so one household's trips spread out."""
         return F.pmod(F.xxhash64("movedate", "id_shop"), F.lit(self.buckets)).cast("int")
 
+    def _weighted(self, df: DataFrame) -> DataFrame:
+        """Lines with the monthly weight ``fullmasw`` valid on their date; others leave the panel."""
+        w, keys = weights_ops.weights_of_household(self.weights), ["hhkey"]
+        if self.buckets > 1:
+            w = w.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(self.buckets - 1))))
+            keys = ["hhkey", "_bucket"]
+        found = F.try_element_at("_weights", F.trunc("movedate", "month"))
+        met = df.join(w, keys).withColumn("_w", F.explode(found)).drop("_weights")
+        return met.where("movedate between _w.dt_start and _w.dt_end") \
+            .withColumn("fullmasw", F.col("_w.continuo")).drop("_w")
+
     @cached_property
     def trips(self) -> DataFrame:
         """One row per cell and trip with its monthly-weighted sums; hash-partitioned by ``hhkey``.
 
-        Lines move once, to ``hhkey`` partitions, where the household's monthly weight joins on
-        ``hhkey`` alone with the purchase date as a range condition (a household has at most one
-        weight row per month of the covering range to test).  The trip totals, the period and
+        Lines move once, to ``hhkey`` partitions, where each meets the one row that maps its household's
+        months to weights.  The trip totals, the period and
         household join and the buyer aggregation then reuse that partitioning.  The exchange is
         left to the planner, so AQE's skew-join handling can split a hot household's partition;
         ``household_buckets`` spreads such a household explicitly.
@@ -252,19 +262,10 @@ class KpiPlan:
         if self.spec.shop_axis is not None:
             pre = axes.shop_axis(pre, self.t.axis_shop, self.spec.shop_axis, self.spec.shop_total)
         cells = self.cell_cols
-        w = self.weights.select(
-            F.col("hhkey").alias("_whh"), F.col("dt_start").alias("_ws"), F.col("dt_end").alias("_we"),
-            F.col("continuo").alias("fullmasw"),
-        )
-        d = F.col("movedate")
-        cond = (F.col("hhkey") == w["_whh"]) & (d >= w["_ws"]) & (d <= w["_we"])
         if self.buckets > 1:
             pre = pre.withColumn("_bucket", self._bucket())
             cells = cells + ["_bucket"]
-        if self.buckets > 1 and self.base is None:
-            w = w.withColumn("_wbucket", F.explode(F.sequence(F.lit(0), F.lit(self.buckets - 1))))
-            cond = cond & (F.col("_bucket") == w["_wbucket"])
-        joined = pre.join(w, cond) if self.base is None else pre
+        joined = pre if self.base is not None else self._weighted(pre)
         c, f = F.col("c"), F.col("fullmasw")
         outs = [
             F.sum(F.col("valuetot") * c * f).alias("value"),
@@ -351,13 +352,26 @@ class KpiPlan:
         return hh.repartition("hhkey").persist(StorageLevel.MEMORY_AND_DISK)
 
     # -- stage 4: buyers -----------------------------------------------------------------------
+    def _monthly(self, measures: list[str]) -> DataFrame:
+        """Trips counted and summed per cell, household and month, dated the first of the month.
+
+        Periods are whole months, so each period adds up months: overlapping periods copy these sums,
+        not the trips.  A single period takes the trips as they are.
+        """
+        if len(self.periods) == 1:
+            return self.trips.withColumn("trips_raw", F.lit(1).cast("bigint"))
+        cells = self.cell_cols + (["_bucket"] if self.buckets > 1 else [])
+        months = self.trips.withColumn("movedate", F.trunc("movedate", "month"))
+        return months.groupBy(*cells, "hhkey", "movedate").agg(
+            F.count(F.lit(1)).alias("trips_raw"), *[F.sum(m).alias(m) for m in ["fullmass", *measures]])
+
     @cached_property
     def buyers(self) -> DataFrame:
         """Per period, cell and buying household: trips and weighted sums, plus the household's
         wave weight, stratum, continuous weight and groups.
 
-        Trips meet the household table on ``hhkey`` with "purchase date within the period" as a
-        range condition: one join both assigns periods (overlapping periods give a trip one row
+        Monthly sums of trips meet the household table on ``hhkey`` with "month within the period" as a
+        range condition: one join both assigns periods (overlapping periods give a month one row
         each) and keeps only households weighted in them.  Both sides are already partitioned by
         ``hhkey``, so neither this join nor the aggregation shuffles.
         """
@@ -374,16 +388,13 @@ class KpiPlan:
             hh = hh.withColumn("_hbucket", F.explode(F.sequence(F.lit(0), F.lit(self.buckets - 1)))).repartition(
                 "_hk", "_hbucket")
             cond = cond & (F.col("_bucket") == hh["_hbucket"])
-            tp = self.trips.join(hh, cond)
-            partial = tp.groupBy(*keys, "_bucket").agg(
-                F.count(F.lit(1)).alias("trips_raw"), F.sum("fullmass").alias("fullmass"),
-                *[F.sum(m).alias(m) for m in measures])
+            partial = self._monthly(measures).join(hh, cond).groupBy(*keys, "_bucket").agg(
+                *[F.sum(m).alias(m) for m in ["trips_raw", "fullmass", *measures]])
             return partial.groupBy(*keys).agg(
                 F.sum("trips_raw").alias("trips_raw"), F.sum("fullmass").alias("fullmass"),
                 *[F.sum(m).alias(m) for m in measures])
-        tp = self.trips.join(hh, cond)
-        sums = [F.count(F.lit(1)).alias("trips_raw"), F.sum("fullmass").alias("fullmass")]
-        sums += [F.sum(m).alias(m) for m in measures]
+        sums = [F.sum(m).alias(m) for m in ["trips_raw", "fullmass", *measures]]
+        tp = self._monthly(measures).join(hh, cond)
         # the household attributes depend on (period, hhkey) only; as keys they ride along for free
         return tp.groupBy(*keys).agg(*sums)
 
