@@ -2,7 +2,7 @@
 
 import duckdb
 
-from panelkpi.jobs import brands, households, ingest, labels, lines, market, measures
+from panelkpi.jobs import audits, brands, households, ingest, labels, lines, market, measures
 
 TABLES = ["movements", "movement_factors", "monthly_weights", "continuous_weights", "households", "axis_purchase",
           "axis_household", "axis_shop", "axis_article", "articles", "product_groups", "panels", "axis_data"]
@@ -12,7 +12,7 @@ RENAMED: dict[str, str] = {}
 
 def pairs():
     out = {}
-    for mod in (lines, households, measures, labels, ingest, market, brands):
+    for mod in (lines, households, measures, labels, ingest, market, brands, audits):
         for name, fn in vars(mod).items():
             if not callable(fn) or name.startswith("_") or getattr(fn, "__module__", None) != mod.__name__:
                 continue
