@@ -89,10 +89,11 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256,
 
     Scores are whole numbers (see ``usable_vectors``), exact while a score stays under 2^53; ties
     go to the smaller id and a row never meets its own id. Vectors are compared with those of their own
-    length. Repeated rows count as rows. An empty table, or one without queries, gives no rows.
+    length. Repeated rows count as rows among the candidates, but a repeated query is answered once. An empty table, or one without queries, gives no rows.
     """
     ready = usable_vectors(vectors, scale, vec_id, vector).withColumn("dims", F.size("v"))
-    asked = usable_vectors(vectors.where(is_query), scale, vec_id, vector).withColumn("dims", F.size("v"))
+    asked = usable_vectors(vectors.where(is_query), scale, vec_id, vector).groupBy("id").agg(F.min("v").alias("v")) \
+        .withColumn("dims", F.size("v"))
     rows, queries = vectors.count(), vectors.where(is_query).count()
     down, across = max(1, math.ceil(queries / QUERY_ROWS)), max(1, math.ceil(rows / CANDIDATE_ROWS))
     # a grid of blocks: a query goes to every column of its grid row, a candidate to every row of its column
