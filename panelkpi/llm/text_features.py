@@ -75,7 +75,13 @@ def held_out(doc_id: Column) -> Column:
 
 
 def sample(rows: DataFrame, most: int) -> DataFrame:
-    """At most ``most`` rows of ``(doc_id, ...)``, picked by the hash of the id."""
+    """The ``most`` rows of ``(doc_id, ...)`` with the smallest hash of the id, or all if there are fewer.
+
+    The share of hashes that holds about twice as many rows is cut off first, so the sort meets few rows at any size.
+    """
+    share = 2 * most / max(1, rows.count())
+    if share < 1:
+        rows = rows.where(F.xxhash64("doc_id") < int((share - 0.5) * 2**64))
     return kept_table(rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most), "training-sample")
 
 
