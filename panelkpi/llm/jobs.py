@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkpi.llm.common import kept_table, read_documents
@@ -33,8 +33,11 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
     rules = BASE_RULES + MORE_RULES
     found = find_secrets(read_documents(spark, data_dir).select("doc_id", "text"), rules)
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{r.kind}")
-              for k, r in enumerate(BASE_RULES)]
+
+    def count_of(kind: int) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint")
+
+    counts = [count_of(k).alias(f"n_{r.kind}") for k, r in enumerate(BASE_RULES)]
     base = F.filter("secrets", lambda s: s["kind"] < len(BASE_RULES))
     return found.select("doc_id", *counts, F.sha2(span_list(base, rules), 256).alias("base_sha256"),
                         span_list(F.col("secrets"), rules).alias("spans"))
