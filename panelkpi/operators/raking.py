@@ -46,4 +46,4 @@ def reweight(rows: DataFrame, model: DataFrame, by: str, groupings: list[str], w
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in cells.select(*keys).schema)
     factors = cells.groupBy(by).applyInPandas(fit, f"{kinds}, factor double")
     fits = [rows[k].eqNullSafe(factors[k]) for k in keys]
-    return rows.join(factors, fits).select(*[rows[c] for c in rows.columns], (rows[weight] * factors["factor"]).alias(f"{weight}_new"))
+    return rows.join(F.broadcast(factors), fits).select(*[rows[c] for c in rows.columns], (rows[weight] * factors["factor"]).alias(f"{weight}_new"))

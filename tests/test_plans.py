@@ -1,6 +1,8 @@
 """Physical plans: no Python in the hot path, no cartesian products, filters reach the scan."""
 
-from panelkpi.jobs import measures, reports
+import pytest
+
+from panelkpi.jobs import audits, measures, reports
 
 
 def plan_text(df) -> str:
@@ -27,3 +29,11 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     for line in scans:
         columns = line.split("ReadSchema: struct<")[1].split(">")[0]
         assert {c.split(":")[0] for c in columns.split(",")} == {"id_rec", "movedate", "hhkey", "loaded_at"}
+
+
+@pytest.mark.parametrize("report", [
+    audits.panel_reweighting,
+])
+def test_household_snapshots_are_never_copied_to_every_executor(spark, small_dir, report):
+    text = plan_text(report(spark, small_dir))
+    assert "SortMergeJoin [hhkey" in text and "BroadcastHashJoin [hhkey" not in text
