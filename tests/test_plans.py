@@ -2,7 +2,7 @@
 
 import pytest
 
-from panelkpi.jobs import audits, measures, reports
+from panelkpi.jobs import audits, households, measures, reports
 
 
 def plan_text(df) -> str:
@@ -33,6 +33,7 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 
 @pytest.mark.parametrize("report", [
     audits.panel_reweighting,
+    households.hh_snapshot_month,
 ])
 def test_household_snapshots_are_never_copied_to_every_executor(spark, small_dir, report):
     text = plan_text(report(spark, small_dir))
