@@ -35,6 +35,7 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     audits.panel_reweighting,
     households.hh_snapshot_month,
     households.hh_snapshot_year,
+    households.household_axis,
 ])
 def test_household_snapshots_are_never_copied_to_every_executor(spark, small_dir, report):
     text = plan_text(report(spark, small_dir))
