@@ -15,6 +15,7 @@ from panelkpi.plans.kpi import KpiPlan, KpiSpec
 from panelkpi.sources import files, ingest, schemas
 from panelkpi.sources.sinks import publish_table, read_published
 from panelkpi.sources.storage import fresh_dir
+from panelkpi.streaming import movements
 from panelkpi.streaming.movements import start_line_stream
 from panelkpi.testing import compare
 
@@ -98,6 +99,30 @@ def test_stream_restart_gives_latest_rows(spark):
     assert spark.read.parquet(f"{root}/dead").count() == 1
 
 
+def test_scheduled_stream_merges_its_backlog_once(spark, monkeypatch):
+    root = fresh_dir(spark, "test_backlog")
+    for k in range(3):
+        feed(spark).where(F.col("id_rec") % 3 == k).coalesce(1).write.parquet(f"{root}/feed/{k}")
+    args = (f"{root}/feed/*", f"{root}/clean", f"{root}/cp", f"{root}/dead")
+    merge, merges = movements.merge_latest_lines, []
+
+    def stopped(*_):
+        raise RuntimeError("stopped")
+
+    def counted(*given):
+        merges.append(given)
+        return merge(*given)
+
+    monkeypatch.setattr(movements, "merge_latest_lines", stopped)
+    with pytest.raises(Exception, match="stopped"):
+        start_line_stream(spark, *args).awaitTermination()
+    monkeypatch.setattr(movements, "merge_latest_lines", counted)
+    for _ in range(2):  # the next run merges what was set aside, the one after it finds nothing to do
+        start_line_stream(spark, *args).awaitTermination()
+        assert len(merges) == 1
+        assert sorted(r["id_rec"] for r in spark.read.parquet(f"{root}/clean").collect()) == [1, 2, 4, 5]
+
+
 def test_labels_hide_and_fall_back(spark):
     reg = spark.createDataFrame(
         [(1, 1, 0, "show", "Total"), (1, 2, 1, "hide only", "Hidden"), (1, 3, 1, None, ""), (1, 4, 1, "", None)],
