@@ -2,7 +2,7 @@
 
 Byte offsets where a token of both tokenizers ends cut a text into groups. No token runs over the start of a word
 (a space after a visible character), so tokens and groups of a word, with the spaces before it, are worked out
-once and remembered.
+once for some megabytes of text.
 
 Very long texts are dealt over tasks as fixed ranges of bytes. A range falls into an open beginning, up to its
 first word start, the closed groups after it, and an open end from its last word start on. Two neighbouring parts
@@ -12,15 +12,17 @@ matter, parts are joined as a tree, a few neighbours at a time, until each text
 
 from __future__ import annotations
 
+import os
 import re
-from array import array
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +31,7 @@ from panelkpi.llm.common import kept_table, text_slices
 
 RANGE_BYTES = 64 << 10
 JOINED = 16  # neighbouring parts that become one in a round
+WORDS_AT_ONCE, TEXTS_AT_ONCE = 4096, 64
 WORD_START = re.compile(r"(?<=\S)(?= [\s\S])")
 PLAIN_START = re.compile(rb"(?<=[!-~])(?= [\s\S])")  # the word starts that bytes alone show
 
@@ -58,72 +61,71 @@ def token_bytes(path: str):
     return (lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]), spelled
 
 
-class Aligner:
-    """Aligns words of texts, each distinct one once, up to ``limit`` remembered characters.
+class Aligned(NamedTuple):
+    """What a number of words is made of, word by word.
 
-    Word ``i`` has its groups as text in ``groups[i]``; ``counts`` holds four numbers a word: tokens of the first and of
-    the second tokenizer, groups, and 1 if one of them does not give back its bytes. Its linked id pairs (first id * 2^32
-    + second id, once for each overlap) are ``links[ends[i]:ends[i + 1]]``.
+    ``counts`` holds four numbers a word: tokens of the first and of the second tokenizer, groups, and 1 if one of them
+    does not give back its bytes. ``links`` has the linked id pairs of all words in a row (first id * 2^32 + second id,
+    once for each overlap), ``sizes`` how many are each word's. ``groups`` are the groups as text.
     """
 
-    def __init__(self, first: str, second: str, limit: int = 1_000_000):
-        self.sides, self.limit = [token_bytes(first), token_bytes(second)], limit
-        self.clear()
-
-    def clear(self) -> None:
-        # flat arrays, since millions of small objects would keep the garbage collector busy
-        self.known: dict[str, int] = {}
-        self.groups: list[str] = []
-        self.counts, self.links, self.ends, self.size = array("q"), array("q"), array("q", [0]), 0
-
-    def learn(self, text: str, first: list[int], second: list[int]) -> None:
-        whole, (_, of_a), (_, of_b) = text.encode(), *self.sides
-        groups, left, right = [], [], []
-        next_a, next_b, more_a, more_b, a, b = iter(first), iter(second), 0, 0, 0, 0  # bytes that one side is ahead
-        valid = b"".join([of_a[i] for i in first]) == whole and b"".join([of_b[i] for i in second]) == whole
-        while valid:
-            step_a, step_b = more_a <= more_b, more_b <= more_a
-            if step_a:
-                a = next(next_a, None)
-                if a is None:  # both sides end together
-                    break
-                more_a += len(of_a[a])
-                left.append(str(a))
-            if step_b:
-                b = next(next_b)
-                more_b += len(of_b[b])
-                right.append(str(b))
-            self.links.append(a << 32 | b)  # every step reaches two tokens that had not met
-            if more_a == more_b:
-                groups.append(f"{','.join(left)}|{','.join(right)}")
-                left, right, more_a, more_b = [], [], 0, 0
-        self.groups.append(";".join(groups))
-        self.counts.extend((len(first), len(second), len(groups), not valid))
-        self.ends.append(len(self.links))
-
-    def table(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``(counts, links, sizes)`` of the words at ``places``: four counts each, all links in a row, links of each."""
-        ends = np.array(self.ends)
-        sizes = ends[places + 1] - ends[places]
-        at = np.repeat(ends[places] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        return np.array(self.counts).reshape(-1, 4)[places], np.array(self.links)[at], sizes
-
-    def places(self, texts: list[str]) -> list[list[int]]:
-        """The numbers of each text's words; texts begin with a space or are empty."""
-        parts = [WORD_START.split(t) if t else [] for t in texts]
-        new = [w for w in dict.fromkeys(chain.from_iterable(parts)) if w not in self.known]
-        if new:
-            self.known.update(zip(new, range(len(self.groups), len(self.groups) + len(new)), strict=True))
-            for i in range(0, len(new), 2048):  # what a tokenizer returns takes far more memory than the ids
-                some = new[i:i + 2048]
-                for word, *ids in zip(some, *(encode(some) for encode, _ in self.sides), strict=True):
-                    self.learn(word, *ids)
-            self.size += sum(map(len, new))
-        return [[self.known[w] for w in p] for p in parts]
-
-    def forget(self) -> None:
-        if self.size > self.limit:
-            self.clear()
+    counts: np.ndarray
+    links: np.ndarray
+    sizes: np.ndarray
+    groups: pa.Array
+
+
+class Aligner:
+    """Aligns words for two tokenizer files, many at a time."""
+
+    def __init__(self, first: str, second: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks share the cores; more threads only take memory
+        self.sides = [token_bytes(first), token_bytes(second)]
+        self.lengths = [np.array([len(t) for t in spelled]) for _, spelled in self.sides]
+        self.shown = pa.array([str(i) for i in range(max(map(len, self.lengths)))])
+
+    def align(self, words: pa.Array) -> Aligned:
+        # what a tokenizer returns takes far more memory than the ids
+        parts = [self._align(words.slice(i, WORDS_AT_ONCE).to_pylist()) for i in range(0, max(1, len(words)), WORDS_AT_ONCE)]
+        counts, links, sizes, groups = zip(*parts, strict=True)
+        return Aligned(np.concatenate(counts), np.concatenate(links), np.concatenate(sizes), pa.concat_arrays(groups))
+
+    def _align(self, words: list[str]) -> Aligned:
+        *tokens, valid = self.tokens(words)
+        tokens = [np.array(ids, np.int64) for ids in tokens]
+        # valid words stand in a row; places are bytes from the start of the first
+        stops = np.cumsum(np.array([len(w.encode()) for w in words], np.int64) * np.array(valid, bool))
+        ends = [np.cumsum(lengths[ids]) for ids, lengths in zip(tokens, self.lengths, strict=True)]
+        both = np.sort(np.concatenate(ends), kind="stable")
+        again = np.diff(both, prepend=0) == 0
+        cuts, shared = both[~again], both[again]
+        a, b = (ids[np.searchsorted(e, cuts)] for ids, e in zip(tokens, ends, strict=True))  # two tokens meet before every cut
+        sides = [joined(self.shown.take(pa.array(ids)), np.searchsorted(e, shared, "right"), ",") for ids, e in zip(tokens, ends, strict=True)]
+        n_a, n_b, n_groups, n_links = (np.searchsorted(x, stops, "right") for x in (*ends, shared, cuts))
+        counts = np.diff(np.stack([n_a, n_b, n_groups, np.cumsum(~np.array(valid, bool))]), prepend=0).T
+        return Aligned(counts, a << 32 | b, np.diff(n_links, prepend=0), joined(pc.binary_join_element_wise(*sides, "|"), n_groups, ";"))
+
+    def tokens(self, words: list[str]) -> tuple[list[int], list[int], list[bool]]:
+        """Ids of all words in a row by both tokenizers, and which words they give back; the others have no ids.
+
+        Words that stay apart when written in a row are encoded as one text, which is far quicker than one by one.
+        """
+        text = "".join(words)
+        if len(words) < 2 or WORD_START.split(text) == words:
+            first, second = (encode([text])[0] for encode, _ in self.sides)
+            whole, (_, of_a), (_, of_b) = text.encode(), *self.sides
+            if b"".join([of_a[i] for i in first]) == whole == b"".join([of_b[i] for i in second]):
+                return first, second, [True] * len(words)
+            if len(words) == 1:
+                return [], [], [False]
+        some = -(-len(words) // 16)
+        parts = [self.tokens(words[i:i + some]) for i in range(0, len(words), some)]
+        return tuple(list(chain.from_iterable(p)) for p in zip(*parts, strict=True))
+
+
+def joined(values: pa.Array, ends: np.ndarray, separator: str) -> pa.Array:
+    """One text for each end: the values from the end before up to it."""
+    return pc.binary_join(pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), values), separator)
 
 
 @cache
@@ -132,6 +134,20 @@ def aligner(first: str, second: str) -> Aligner:
     return Aligner(first, second)
 
 
+def split_texts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Words of texts as ``(codes, ends, words)``: each text's last code, and every distinct word once.
+
+    Texts begin with a space or are empty.
+    """
+    found, sizes = [pa.array([], pa.string())], []
+    for i in range(0, len(texts), TEXTS_AT_ONCE):  # millions of small strings would take far more memory than the texts
+        parts = [WORD_START.split(t) if t else [] for t in texts[i:i + TEXTS_AT_ONCE]]
+        sizes += map(len, parts)
+        found.append(pa.array(list(chain.from_iterable(parts)), pa.string()))
+    encoded = pa.concat_arrays(found).dictionary_encode()
+    return encoded.indices.to_numpy(), np.cumsum(sizes, dtype=np.int64), encoded.dictionary
+
+
 def cut_range(body: bytes) -> tuple[bytes, bytes, bytes, bool]:
     """``(opening, closed, ending, starts)`` of a range of bytes; without a word start all of it is opening."""
     found = PLAIN_START.search(body)
@@ -145,20 +161,16 @@ def cut_range(body: bytes) -> tuple[bytes, bytes, bytes, bool]:
 
 def batch_words(texts: list[str], words: Aligner) -> dict[str, list | np.ndarray | pa.Array]:
     """Per text its validity, counts, groups and words; for the batch its distinct words' links and id pairs."""
-    words.forget()
-    places = words.places(texts)
-    used, codes = np.unique(np.fromiter(chain.from_iterable(places), np.int64), return_inverse=True)
-    counts, linked, sizes = words.table(used)
-    bounds = np.concatenate([[0], np.cumsum([len(p) for p in places])])
+    codes, ends, distinct = split_texts(texts)
+    counts, linked, sizes, shown = words.align(distinct)
+    bounds = np.concatenate([[0], ends])
 
-    sums = np.diff(np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(counts[codes], axis=0)])[bounds], axis=0)
+    sums = np.stack([np.diff(np.concatenate([[0], np.cumsum(c[codes])])[bounds]) for c in counts.T], axis=1)
     valid = (sums[:, 3] == 0) & (np.diff(bounds) > 0)
-    shown = [words.groups[i] for i in used.tolist()]
-    kept = np.repeat(valid, np.diff(bounds))
-    starts = np.concatenate([[0], np.cumsum(np.diff(bounds) * valid)]).astype(np.int32)
-    listed = codes[kept].tolist()
-    groups = [";".join([shown[c] for c in listed[a:b]]) for a, b in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True)]
-    times = np.bincount(codes[kept], minlength=len(used))
+    listed = codes[np.repeat(valid, np.diff(bounds))]
+    ends = np.cumsum(np.diff(bounds) * valid)
+    groups = joined(shown.take(pa.array(listed)), ends, ";")
+    times = np.bincount(listed, minlength=len(distinct))
     pairs, where = np.unique(linked, return_inverse=True)
     links = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), where.astype(np.int32))
 
@@ -166,7 +178,8 @@ def batch_words(texts: list[str], words: Aligner) -> dict[str, list | np.ndarray
         """All values in the first row, none in the others."""
         return pa.ListArray.from_arrays(pa.array([0] + [len(values)] * len(texts), pa.int32()), values)
 
-    return {"valid": valid, "counts": sums[:, :3] * valid[:, None], "groups": groups, "words": pa.ListArray.from_arrays(starts, codes[kept].astype(np.int32)),
+    return {"valid": valid, "counts": sums[:, :3] * valid[:, None], "groups": groups,
+            "words": pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), listed.astype(np.int32)),
             "pairs": once(pa.array(pairs)), "times": once(pa.array(np.bincount(where, np.repeat(times, sizes), len(pairs)).astype(np.int64))), "links": once(links)}
 
 
@@ -211,19 +224,16 @@ def join_parts(parts: DataFrame, first: str, second: str) -> DataFrame:
     def close(part: dict, text: bytes, front: bool = False) -> None:
         """Align what two ranges left open and add it behind (or before) the closed groups."""
         if text:
-            words = aligner(first, second)
-            places = np.array(words.places([text.decode(errors="replace")])[0])
-            counts, links, _ = words.table(places)
+            counts, links, _, found = aligner(first, second).align(pa.array(WORD_START.split(text.decode(errors="replace"))))
             n_a, n_b, n_groups, wrong = counts.sum(axis=0).tolist()
             part["valid"] &= not wrong
             for name, n in (("n_a", n_a), ("n_b", n_b), ("n_groups", n_groups)):
                 part[name] += n
-            shown, found = [part["groups"]] if part["groups"] else [], [words.groups[i] for i in places.tolist()]
+            shown, found = [part["groups"]] if part["groups"] else [], found.to_pylist()
             part["groups"] = ";".join(found + shown if front else shown + found)
             part["closed"] = np.concatenate([part["closed"], links]).astype(np.int64)
 
-    def joined(rows: pd.DataFrame) -> pd.DataFrame:
-        aligner(first, second).forget()
+    def join(rows: pd.DataFrame) -> pd.DataFrame:
         whole, *others = rows.sort_values("part").to_dict("records")
         for part in others:
             if not whole["starts"]:
@@ -252,7 +262,7 @@ def join_parts(parts: DataFrame, first: str, second: str) -> DataFrame:
     most = parts.agg(F.max("part")).first()[0] or 0
     while True:
         tree = tree.groupBy("row", F.floor(F.col("part") / JOINED).alias("of")).applyInPandas(
-            joined, f"doc_id {kind}, {PART}, closed array<bigint>, parts bigint")
+            join, f"doc_id {kind}, {PART}, closed array<bigint>, parts bigint")
         most //= JOINED
         if not most:
             return tree

@@ -2,6 +2,7 @@
 
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -68,6 +69,28 @@ def test_alignment_of_no_rows(spark):
     assert alignment.align_tokens(frame(spark, []), FIRST, SECOND).count() == 0
 
 
+def test_aligning_takes_little_memory_beside_the_text():
+    """Hardly any word of this made-up text comes twice."""
+    words = alignment.aligner(FIRST, SECOND)
+    rng = np.random.default_rng(3)
+    texts = [" " + " ".join(f"{x:x}" for x in rng.integers(1 << 24, 1 << 28, 400)) for _ in range(300)]
+    tracemalloc.start()
+    found = alignment.batch_words(texts, words)
+    kept, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found["valid"].all() and found["counts"][:, 0].min() >= 400
+    assert most < 70 * sum(map(len, texts)) and kept < 20 * sum(map(len, texts))
+
+
+def test_words_are_encoded_alike_alone_and_in_a_row():
+    words = alignment.aligner(FIRST, SECOND)
+    odd = [" one", " two ", "  three", " a▁b", " x\n\n", "  y", " <|endoftext|>", " é", " \n", " 漢字", "", " it's"] * 40
+    together, alone = words.align(pa.array(odd)), [words.align(pa.array([w])) for w in odd]
+    assert together.groups.to_pylist() == [x.groups[0].as_py() for x in alone]
+    for k in range(3):
+        assert together[k].tolist() == np.concatenate([x[k] for x in alone]).tolist()
+
+
 def test_fingerprints_estimate_shared_shingles(spark):
     base = prose(11, 600).split()
     rows = [(" ".join(base), " ".join(base[:n] + prose(n, 600 - n).split())) for n in (0, 150, 300, 450, 600)]
