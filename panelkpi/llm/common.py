@@ -57,12 +57,13 @@ def working_tables(spark: SparkSession) -> Iterator[list[str]]:
 def kept_table(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to the session's shared folder and read back.
 
-    Later steps then start from files that outlive executors, and the planner knows their size.
+    Later steps then start from files that outlive executors, and the planner knows their size. Zstandard
+    keeps texts and token ids clearly smaller than the session's usual codec.
     """
     path = fresh_dir(df.sparkSession, purpose)
     if _made.get() is not None:
         _made.get().append(path)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -4,6 +4,7 @@ import os
 import re
 import tracemalloc
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -162,3 +163,14 @@ def test_working_tables_go_and_results_stay(spark):
         stays, goes = made.pop(), list(made)
     assert result.count() == 5 and os.path.isdir(stays.removeprefix("file:"))
     assert goes and not any(os.path.exists(path.removeprefix("file:")) for path in goes)
+
+
+def test_working_tables_are_smaller_than_plain_ones(spark, tmp_path):
+    from panelkpi.llm.common import kept_table, working_tables
+
+    df = frame(spark, [prose(k, 2000) for k in range(40)]).coalesce(1)
+    df.write.parquet(str(tmp_path / "plain"))
+    with working_tables(spark) as made:
+        assert sorted(kept_table(df, "texts").collect()) == sorted(df.collect())
+        sizes = [sum(os.path.getsize(f) for f in Path(p).glob("*.parquet")) for p in (made[0].removeprefix("file:"), tmp_path / "plain")]
+    assert 0 < sizes[0] < 0.8 * sizes[1]
